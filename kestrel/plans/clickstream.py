@@ -235,3 +235,79 @@ def stream_zone_windows_watermarked(
     )
     state = windowed.agg(F.count(F.lit(1)).alias("view"), F.approx_count_distinct("uid", RSD).alias("unique"))
     return _run(state, "stream_zone_windows_watermarked", lambda b: b, output_mode="append")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw ``view_messages`` view. The host is taken with
+# a pattern for absolute URLs with an ASCII host name (user info and port
+# dropped); URLs with white space or characters a URI may not hold give NULL.
+
+_HOST_PATTERN = (
+    r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@\s]*@)?"
+    r"([A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?)(?::[0-9]*)?(?:[/?#][^\s\"<>\\^`{|}]*)?$"
+)
+
+DECODED_VIEWS_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset", string_split(decode(value), chr(9)) AS f FROM view_messages
+), d AS (
+  SELECT "partition", "offset", f[1] AS ts, f[2] AS uid, f[3] AS url, f[4] AS title, f[5] AS ua FROM m
+)
+SELECT "partition", "offset", ts, uid, url, title, ua,
+  CASE WHEN regexp_full_match(ts, '[0-9]{{1,12}}(\\.[0-9]+)?')
+       THEN make_timestamp(CAST(split_part(ts, '.', 1) AS BIGINT) * 1000000) END AS event_time,
+  CASE WHEN regexp_matches(url, '{_HOST_PATTERN}') THEN regexp_extract(url, '{_HOST_PATTERN}', 1) END AS domain,
+  CASE WHEN regexp_matches(url, '{_HOST_PATTERN}') AND ends_with(regexp_extract(url, '{_HOST_PATTERN}', 1), '.ru')
+       THEN 'ru' ELSE 'not ru' END AS zone
+FROM d
+"""
+
+DOMAIN_TRAFFIC_SQL = f"""
+WITH v AS ({DECODED_VIEWS_SQL})
+SELECT domain, count(*)::BIGINT AS view, count(DISTINCT uid)::BIGINT AS "unique" FROM v GROUP BY domain
+"""
+
+STREAM_TOP_DOMAINS_EXACT_SQL = DOMAIN_TRAFFIC_SQL.replace("GROUP BY domain", "GROUP BY domain ORDER BY view DESC, domain ASC NULLS LAST LIMIT 10")
+
+STREAM_RUNNING_ZONE_TOTALS_SQL = f"""
+WITH v AS ({DECODED_VIEWS_SQL})
+SELECT zone, count(*)::BIGINT AS view, count(DISTINCT uid)::BIGINT AS "unique" FROM v GROUP BY zone
+"""
+
+ZONE_MINUTE_TRAFFIC_SQL = f"""
+WITH v AS ({DECODED_VIEWS_SQL})
+SELECT date_trunc('minute', event_time) AS window_start, zone, count(*)::BIGINT AS view,
+       count(DISTINCT uid)::BIGINT AS "unique"
+FROM v WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_DOMAINS_PER_MINUTE_SQL = f"""
+WITH v AS ({DECODED_VIEWS_SQL}),
+c AS (SELECT date_trunc('minute', event_time) AS window_start, domain, count(*)::BIGINT AS view
+      FROM v WHERE event_time IS NOT NULL AND domain IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY view DESC, domain ASC)::INTEGER AS rank,
+             domain, view FROM c)
+SELECT window_start, rank, domain, view FROM r WHERE rank <= 3
+"""
+
+STREAM_ZONE_WINDOWS_FULL_SQL = f"""
+WITH v AS ({DECODED_VIEWS_SQL}),
+w AS (SELECT unnest([event_time - INTERVAL 1 SECOND, event_time]) AS start, zone, uid FROM v WHERE event_time IS NOT NULL)
+SELECT {{'start': start, 'end': start + INTERVAL 2 SECOND}} AS "window", zone, count(*)::BIGINT AS view,
+       count(DISTINCT uid)::BIGINT AS "unique"
+FROM w GROUP BY start, zone
+"""
+
+BAD_VIEW_MESSAGES_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset", value, string_split(decode(value), chr(9)) AS f FROM view_messages
+)
+SELECT "partition", "offset", reason FROM (
+  SELECT "partition", "offset",
+    CASE WHEN value IS NULL THEN 'no value'
+         WHEN len(f) < 5 THEN 'short'
+         WHEN NOT regexp_full_match(f[1], '[0-9]{{1,12}}(\\.[0-9]+)?') THEN 'bad time'
+         WHEN NOT regexp_matches(f[3], '{_HOST_PATTERN}') THEN 'bad url' END AS reason
+  FROM m
+) WHERE reason IS NOT NULL
+"""

@@ -81,3 +81,43 @@ def is_reachable(spark: SparkSession, data_dir: str, source: str = "34", target:
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out- and in-degree of every vertex."""
     return degree_table(_edges(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw ``link_lines`` view. Distances come from a
+# recursive walk bounded by the number of vertices, then the least per vertex.
+
+EDGES_SQL = r"""
+SELECT string_split(line, chr(9))[1] AS src, string_split(line, chr(9))[2] AS dst
+FROM link_lines WHERE line <> ''
+"""
+
+_REACH_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src IS NOT NULL AND dst IS NOT NULL
+),
+n AS (SELECT count(*) AS v FROM (SELECT src FROM e UNION SELECT dst FROM e)),
+reach(node, d) AS (
+  SELECT '34', 0
+  UNION
+  SELECT e.dst, r.d + 1 FROM reach r JOIN e ON e.src = r.node WHERE r.d < (SELECT v FROM n)
+),
+dist AS (SELECT node, min(d)::INTEGER AS distance FROM reach GROUP BY node)
+"""
+
+HOP_DISTANCES_SQL = _REACH_SQL + "SELECT node, distance FROM dist"
+
+SHORTEST_PATH_LENGTH_SQL = _REACH_SQL + "SELECT (SELECT distance FROM dist WHERE node = '12') AS distance"
+
+IS_REACHABLE_SQL = _REACH_SQL + "SELECT EXISTS (SELECT 1 FROM dist WHERE node = '12') AS reachable"
+
+REACH_PROFILE_SQL = _REACH_SQL + "SELECT distance, count(*)::BIGINT AS vertices FROM dist GROUP BY distance ORDER BY distance"
+
+VERTEX_DEGREES_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src IS NOT NULL AND dst IS NOT NULL),
+o AS (SELECT src AS vertex, count(*) AS out_degree FROM e GROUP BY src),
+i AS (SELECT dst AS vertex, count(*) AS in_degree FROM e GROUP BY dst)
+SELECT coalesce(o.vertex, i.vertex) AS vertex, coalesce(out_degree, 0)::BIGINT AS out_degree,
+       coalesce(in_degree, 0)::BIGINT AS in_degree
+FROM o FULL OUTER JOIN i ON o.vertex = i.vertex
+"""

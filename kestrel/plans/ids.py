@@ -42,3 +42,12 @@ def shuffle_and_pack_ids(
     path = target or run_folder(spark, "packed_ids")
     write_lines(lines, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the raw ``id_lines`` view.
+
+IDS_SQL = r"""
+SELECT id FROM (SELECT trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS id FROM id_lines)
+WHERE id <> ''
+"""

@@ -31,16 +31,18 @@ MOVIES_SCHEMA = "title string, year int, movieid int, genres array<string>"
 BY_GENRE_SCHEMA = "year int, movieid int, title string, genre string"
 BY_GENRE_RATING_SCHEMA = "year int, rating float, movieid int, title string, genre string"
 
-MOVIES_LAYOUT = KeyedLayout(key=("title", "year", "movieid"), order=(F.col("title"), F.col("year"), F.col("movieid")))
+MOVIES_LAYOUT = KeyedLayout(
+    key=("title", "year", "movieid"), order=(("title", True), ("year", True), ("movieid", True))
+)
 GENRE_INDEX_LAYOUT = KeyedLayout(
-    key=("title", "year", "movieid"), order=(F.col("title"), F.desc("year"), F.col("movieid"))
+    key=("title", "year", "movieid"), order=(("title", True), ("year", False), ("movieid", True))
 )
 BY_GENRE_LAYOUT = KeyedLayout(
-    key=("genre", "year", "movieid"), order=(F.desc("year"), F.col("movieid")), partition_by="genre"
+    key=("genre", "year", "movieid"), order=(("year", False), ("movieid", True)), partition_by="genre"
 )
 BY_GENRE_RATING_LAYOUT = KeyedLayout(
     key=("genre", "year", "movieid"),
-    order=(F.desc("year"), F.desc("rating"), F.col("movieid")),
+    order=(("year", False), ("rating", False), ("movieid", True)),
     partition_by="genre",
 )
 
@@ -288,3 +290,110 @@ def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     )
     top = ranked_top_k(counted, [F.desc("ratings"), F.asc("movieid")], k)
     return top.select(F.col("rank").cast("int").alias("rank"), "movieid", "ratings", "rating")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw ``movie_lines`` and ``rating_lines`` views.
+# CSV fields are taken with a pattern: a quoted field runs to its closing
+# quote (doubled quotes inside), an unquoted one to the next comma.
+
+_FIELD = r'("(?:[^"]|"")*"|[^,]*)'
+_UNQUOTE = (
+    "CASE WHEN {f} IS NULL OR {f} = '' THEN NULL "
+    "WHEN starts_with({f}, '\"') THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END"
+)
+
+
+def _csv_fields_sql(table: str, names) -> str:
+    pattern = "^" + _FIELD + "".join(f"(?:,{_FIELD})?" for _ in names[1:])
+    raw = ", ".join(f"regexp_extract(line, '{pattern}', {i + 1}) AS f{i}" for i in range(len(names)))
+    header = ",".join(names)
+    fields = ", ".join(f"{_UNQUOTE.format(f=f'f{i}')} AS \"{name}\"" for i, name in enumerate(names))
+    return f"SELECT {fields} FROM (SELECT {raw} FROM {table} WHERE line <> '{header}')"
+
+
+MOVIES_CSV_SQL = _csv_fields_sql("movie_lines", MOVIE_HEADER)
+RATINGS_CSV_SQL = _csv_fields_sql("rating_lines", RATING_HEADER)
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+CLEAN_MOVIES_SQL = f"""
+WITH raw AS ({MOVIES_CSV_SQL}),
+typed AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim("movieId", {_WS}), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim("movieId", {_WS}) AS INTEGER) END AS movieid,
+    trim(title, ' ') AS title,
+    TRY_CAST(NULLIF(regexp_extract(trim(title, ' '), '(?s).*\\(([0-9]+)\\)', 1), '') AS INTEGER) AS year,
+    string_split(genres, '|') AS genres
+  FROM raw WHERE genres IS NOT NULL AND genres <> '(no genres listed)'
+)
+SELECT movieid, title, year, genres FROM typed
+WHERE movieid IS NOT NULL AND title IS NOT NULL AND year IS NOT NULL AND genres IS NOT NULL
+"""
+
+MOVIE_MEAN_RATINGS_SQL = f"""
+WITH raw AS ({RATINGS_CSV_SQL}),
+typed AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim("movieId", {_WS}), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim("movieId", {_WS}) AS INTEGER) END AS movieid,
+    CASE WHEN regexp_full_match(trim(rating, {_WS}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(rating, {_WS}) AS DOUBLE) END AS r
+  FROM raw
+)
+SELECT movieid, avg(r) AS rating, count(r)::BIGINT AS ratings FROM typed WHERE movieid IS NOT NULL GROUP BY movieid
+"""
+
+MOVIE_COUNT_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL})
+SELECT count(*)::BIGINT AS count FROM (SELECT DISTINCT title, year, movieid FROM c)
+"""
+
+_BY_GENRE_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+g AS (SELECT DISTINCT unnest(list_distinct(genres)) AS genre, year, movieid FROM c)
+"""
+
+GENRE_YEAR_COUNT_SQL = _BY_GENRE_SQL + """
+SELECT count(*)::BIGINT AS count FROM g WHERE genre = 'Horror' AND year BETWEEN 1980 AND 1990
+"""
+
+GENRE_MEMBER_COUNT_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+m AS (SELECT DISTINCT title, year, movieid FROM c WHERE list_contains(genres, 'Horror'))
+SELECT count(*)::BIGINT AS count FROM m WHERE year BETWEEN 1980 AND 1990
+"""
+
+GENRE_YEAR_COUNTS_SQL = _BY_GENRE_SQL + """
+SELECT genre, year, count(*)::BIGINT AS movies FROM g GROUP BY genre, year
+"""
+
+_BY_GENRE_RATING_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+m AS ({MOVIE_MEAN_RATINGS_SQL}),
+g AS (
+  SELECT DISTINCT unnest(list_distinct(c.genres)) AS genre, c.year, c.movieid, CAST(m.rating AS FLOAT) AS rating
+  FROM c JOIN m ON c.movieid = m.movieid WHERE m.rating IS NOT NULL
+)
+"""
+
+GENRE_RATING_STATS_SQL = _BY_GENRE_RATING_SQL + """
+SELECT min(rating) AS min_rating, avg(CAST(rating AS DOUBLE)) AS avg_rating, max(rating) AS max_rating
+FROM g WHERE genre = 'Sci-Fi' AND year >= 2000
+"""
+
+GENRE_RATING_SUMMARY_SQL = _BY_GENRE_RATING_SQL + """
+SELECT genre, count(*)::BIGINT AS movies, min(rating) AS min_rating, avg(CAST(rating AS DOUBLE)) AS avg_rating,
+       max(rating) AS max_rating
+FROM g GROUP BY genre
+"""
+
+MOST_RATED_MOVIES_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+m AS ({MOVIE_MEAN_RATINGS_SQL}),
+ids AS (SELECT DISTINCT movieid FROM c),
+j AS (SELECT ids.movieid, coalesce(m.ratings, 0)::BIGINT AS ratings, m.rating FROM ids LEFT JOIN m ON ids.movieid = m.movieid)
+SELECT row_number() OVER (ORDER BY ratings DESC, movieid ASC)::INTEGER AS rank, movieid, ratings, rating
+FROM j ORDER BY ratings DESC, movieid ASC LIMIT 10
+"""

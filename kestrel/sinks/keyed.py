@@ -21,13 +21,17 @@ class KeyedLayout:
     """How a keyed table is stored.
 
     ``partition_by`` names a column that becomes folders (pruned by equality
-    filters); ``order`` is the clustering order of rows within the table.
+    filters); ``order`` is the clustering order of rows within the table, as
+    (column, ascending) pairs.
     """
 
     key: Sequence[str]
-    order: Sequence[Column] = field(default_factory=tuple)
+    order: Sequence[tuple[str, bool]] = field(default_factory=tuple)
     partition_by: str | None = None
 
+    def order_columns(self) -> list[Column]:
+        return [F.asc(c) if ascending else F.desc(c) for c, ascending in self.order]
+
 
 def write_keyed(df: DataFrame, path: str, layout: KeyedLayout, partitions: int | None = None) -> str:
     """Writes ``df`` as a keyed table at the new folder ``path`` and returns the path.
@@ -40,7 +44,7 @@ def write_keyed(df: DataFrame, path: str, layout: KeyedLayout, partitions: int |
     n = partitions or default_parallelism(df.sparkSession)
     range_cols = ([layout.partition_by] if layout.partition_by else []) + list(layout.key)
     laid_out = df.repartitionByRange(n, *[F.col(c) for c in range_cols])
-    sort_cols = ([F.col(layout.partition_by)] if layout.partition_by else []) + list(layout.order)
+    sort_cols = ([F.col(layout.partition_by)] if layout.partition_by else []) + layout.order_columns()
     if sort_cols:
         laid_out = laid_out.sortWithinPartitions(*sort_cols)
     writer = laid_out.write.mode("errorifexists")
