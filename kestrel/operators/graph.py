@@ -1,10 +1,11 @@
 """Breadth-first search over a directed edge list, one Spark job per hop.
 
 Each hop joins the frontier to the edges, keeps the destinations not seen
-before and checkpoints them to the session's shared folder, which cuts the
-lineage (the plan does not grow with the number of hops) and survives the loss
-of executors. Visited vertices are the union of the checkpointed levels, so no
-level is ever rewritten. A frontier whose size is below a checked bound is
+before and writes them as a table in the session's shared folder. Reading
+the level back cuts the lineage (the plan does not grow with the number of
+hops), survives the loss of executors, and computes each level exactly once.
+Visited vertices are the union of the stored levels, so no level is ever
+rewritten. A frontier whose size is below a checked bound is
 broadcast, so the edges are scanned in place with no shuffle and hub vertices
 cause no skew; larger frontiers take a shuffle join, where adaptive execution
 splits skewed partitions.
@@ -18,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import shared_root
+from kestrel.session import run_folder
 
 # Frontiers of at most this many vertices are broadcast to the edge scan.
 BROADCAST_FRONTIER_ROWS = 2_000_000
@@ -54,9 +55,15 @@ def breadth_first(
 ) -> SearchResult:
     """Searches from ``source``; stops when ``target`` is reached, the frontier is empty or at ``max_hops``."""
     spark = edges.sparkSession
-    shared_root(spark)
+    folder = run_folder(spark, "bfs")
+
+    def stored(level: DataFrame, hop: int) -> DataFrame:
+        path = f"{folder}/level={hop}"
+        level.write.parquet(path)
+        return spark.read.schema("node string, distance int").parquet(path)
+
     seed = spark.range(1).select(F.lit(source).cast("string").alias("node"), F.lit(0).alias("distance"))
-    levels = [seed.checkpoint()]
+    levels = [stored(seed, 0)]
     if target is not None and source == target:
         return SearchResult(levels, 0)
     graph = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,7 +79,7 @@ def breadth_first(
             for level in levels[1:]:
                 visited = visited.unionByName(level.select("node"))
             fresh = reached.join(visited, "node", "left_anti").select("node", F.lit(hop).alias("distance"))
-            fresh = fresh.checkpoint()
+            fresh = stored(fresh, hop)
             hit = F.lit(False) if target is None else (F.col("node") == F.lit(target))
             stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit")).first()
             if stats["n"] == 0:

@@ -96,14 +96,34 @@ def joined_counts(
     return joined.groupBy(*group).agg(*aggs)
 
 
-def traffic_stats(df: DataFrame, keys: Sequence, visitor: str = "uid", exact: bool = False, rsd: float = 0.05) -> DataFrame:
+# Sketch size for estimated distinct counts: 2^12 buckets give a relative
+# standard error of about 1.6%.
+SKETCH_LG_K = 12
+
+
+def estimated_distinct(col, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values, from a fixed-size HyperLogLog sketch.
+
+    The sketch keeps exact hash coupons while a group is small, so small
+    counts (0, 1, a few hundred) come out exact, and its size never grows
+    beyond 2^lg_k buckets however many values a group holds.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    # The sketch skips empty strings; a fixed prefix keeps values distinct and
+    # makes the empty value count like any other. NULL stays NULL.
+    tagged = F.concat(F.lit("#"), col.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k))
+
+
+def traffic_stats(
+    df: DataFrame, keys: Sequence, visitor: str = "uid", exact: bool = False, lg_k: int = SKETCH_LG_K
+) -> DataFrame:
     """``view`` (rows) and ``unique`` (distinct non-NULL visitors) per key.
 
-    ``exact=False`` estimates ``unique`` with HyperLogLog++ at relative standard
-    error ``rsd``; ``exact=True`` counts distinct values (Spark expands this
-    into a per-(key, visitor) pre-aggregation, so hot keys stay split).
+    ``exact=False`` estimates ``unique`` with a sketch of 2^lg_k buckets (one
+    fixed-size state per key); ``exact=True`` counts distinct values (Spark
+    expands this into a per-(key, visitor) pre-aggregation, so hot keys stay
+    split).
     """
-    unique = (
-        F.count_distinct(F.col(visitor)) if exact else F.approx_count_distinct(F.col(visitor), rsd)
-    )
+    unique = F.count_distinct(F.col(visitor)) if exact else estimated_distinct(visitor, lg_k)
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias("view"), unique.alias("unique"))

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import field
 from kestrel.functions.time import epoch_seconds_to_timestamp
 from kestrel.functions.url import label_zone, url_host
-from kestrel.operators.relational import top_k, top_k_per_group, traffic_stats
+from kestrel.operators.relational import estimated_distinct, top_k, top_k_per_group, traffic_stats
 from kestrel.session import run_folder
 from kestrel.sources.lines import table_path
 from kestrel.sources.topic import read_topic, read_topic_batch
 from kestrel.streaming.runner import run_stream
 
 VIEW_FIELDS = ("ts", "uid", "url", "title", "ua")
-RSD = 0.05
 
 
 # ---------------------------------------------------------------- decoding
@@ -131,7 +130,7 @@ def domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_visitors_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and estimated unique visitors per host."""
-    return traffic_stats(_views(spark, data_dir), ["domain"], rsd=RSD)
+    return traffic_stats(_views(spark, data_dir), ["domain"])
 
 
 def top_domains_per_minute(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -162,7 +161,7 @@ def stream_top_domains_from(views: DataFrame, k: int = 10, exact: bool = False):
     """The stateful part and the per-batch finish of the running top-domains job."""
     if exact:
         return visitor_pairs(views, [F.col("domain")]), lambda b: top_domains(roll_up_pairs(b, ["domain"]), k)
-    return traffic_stats(views, ["domain"], rsd=RSD), lambda b: top_domains(b, k)
+    return traffic_stats(views, ["domain"]), lambda b: top_domains(b, k)
 
 
 def stream_zone_windows_from(
@@ -174,7 +173,7 @@ def stream_zone_windows_from(
     if exact:
         pairs = visitor_pairs(timed, [window, F.col("zone")])
         return pairs, lambda b: first_windows(roll_up_pairs(b, ["window", "zone"]), n)
-    return traffic_stats(timed, [window, F.col("zone")], rsd=RSD), lambda b: first_windows(b, n)
+    return traffic_stats(timed, [window, F.col("zone")]), lambda b: first_windows(b, n)
 
 
 def stream_top_domains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -233,7 +232,7 @@ def stream_zone_windows_watermarked(
     windowed = views.withWatermark("event_time", delay).groupBy(
         F.window(F.col("event_time"), size, slide).alias("window"), F.col("zone")
     )
-    state = windowed.agg(F.count(F.lit(1)).alias("view"), F.approx_count_distinct("uid", RSD).alias("unique"))
+    state = windowed.agg(F.count(F.lit(1)).alias("view"), estimated_distinct("uid").alias("unique"))
     return _run(state, "stream_zone_windows_watermarked", lambda b: b, output_mode="append")
 
 

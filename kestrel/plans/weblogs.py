@@ -106,9 +106,9 @@ def count_hits_by_agent(logs: DataFrame) -> DataFrame:
     return count_by(logs, ["user_agent"], "hits")
 
 
-def estimate_unique_ips_per_day(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
+def estimate_unique_ips_per_day(logs: DataFrame) -> DataFrame:
     """Exact requests and estimated distinct addresses per non-NULL day."""
-    stats = traffic_stats(logs.where(F.col("date").isNotNull()), ["date"], visitor="ip", rsd=rsd)
+    stats = traffic_stats(logs.where(F.col("date").isNotNull()), ["date"], visitor="ip")
     return stats.select("date", F.col("view").alias("requests"), F.col("unique").alias("unique_ips"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import decimal_int
 from kestrel.sources.regex_table import parse_regex_fields
 
 # Access log: the ip, three tabs, a 14-digit time of which the first 8 digits
@@ -36,11 +37,76 @@ DAILY_LOG_SCHEMA = (
 )
 
 
-def parse_access_log(lines: DataFrame, keep_line: bool = False) -> DataFrame:
-    """(ip, date, request, page_size, http_status, user_agent); all NULL for lines off the pattern."""
+def parse_access_log_by_pattern(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """The access log read through ``ACCESS_LOG_PATTERN`` with the regular-expression engine.
+
+    The greedy groups make the engine backtrack over the tail of every line
+    several times, once per extracted group; ``parse_access_log`` gives the
+    same rows in one linear pass and is what the jobs use.
+    """
     return parse_regex_fields(lines, ACCESS_LOG_PATTERN, ACCESS_LOG_FIELDS, keep_line=keep_line)
 
 
+def parse_access_log(lines: DataFrame, keep_line: bool = False, line_col: str = "line") -> DataFrame:
+    """(ip, date, request, page_size, http_status, user_agent); all NULL for lines off the pattern.
+
+    Same result as matching ``ACCESS_LOG_PATTERN`` against the whole line, by
+    string functions instead of backtracking:
+
+    * the head ``ip \t\t\t yyyyMMdd... \t`` has a single way to match;
+    * in the rest R, the greedy groups put the last three separating tabs at
+      the last three tabs that lie at least two characters before R's last
+      white-space character (the agent needs one character, its non-space
+      run, then white space);
+    * the agent is the character after the last of those tabs followed by
+      its run of non-space characters.
+    """
+    # Each step is its own projection, so every intermediate value is computed
+    # once per line (Spark does not merge projections that would repeat a
+    # regular expression).
+    steps = lines.select(
+        F.col(line_col).alias("_line"),
+        F.regexp_extract(F.col(line_col), r"^\S*\t\t\t\d{8}\S*\t", 0).alias("_head"),
+    )
+    steps = steps.select("_line", "_head", F.substr("_line", F.length("_head") + 1).alias("_rest"))
+    # Position (1-based) of the rest's last white-space character, 0 when there is none.
+    steps = steps.select(
+        "_line", "_head", "_rest", F.length(F.regexp_extract("_rest", r"(?s)^(.*\s)", 1)).alias("_ws")
+    )
+    steps = steps.select(
+        "_line", "_head", "_rest", "_ws", F.substr("_rest", F.lit(1), F.greatest(F.col("_ws") - 2, F.lit(0))).alias("_body")
+    )
+    body = F.col("_body")
+    steps = steps.select(
+        "_line",
+        "_rest",
+        "_ws",
+        "_body",
+        ((F.col("_head") != "") & (F.col("_ws") >= 2)
+         & (F.length(body) - F.length(F.replace(body, F.lit("\t"), F.lit(""))) >= 3)).alias("_ok"),
+        F.substring_index(F.substring_index(body, "\t", -2), "\t", 1).alias("_status"),
+        F.substring_index(F.substring_index(body, "\t", -3), "\t", 1).alias("_size"),
+        F.substring_index(body, "\t", -1).alias("_after"),
+    )
+    request = F.substr(
+        "_body", F.lit(1), F.length("_body") - F.length("_size") - F.length("_status") - F.length("_after") - 3
+    )
+    agent_start = F.concat("_after", F.substr("_rest", F.greatest(F.col("_ws") - 1, F.lit(1))))
+    ip = F.substring_index("_line", "\t", 1)
+    ok = F.col("_ok")
+    cols = [
+        F.when(ok, ip).alias("ip"),
+        F.when(ok, F.substr("_line", F.length(ip) + 4, F.lit(8))).alias("date"),
+        F.when(ok, request).alias("request"),
+        F.when(ok, decimal_int(F.col("_size"))).alias("page_size"),
+        F.when(ok, decimal_int(F.col("_status"))).alias("http_status"),
+        F.when(ok, F.regexp_extract(agent_start, r"(?s)^(.\S*)", 1)).alias("user_agent"),
+    ]
+    if keep_line:
+        return steps.select(F.col("_line").alias(line_col), ok.alias("matched"), *cols)
+    return steps.select(*cols)
+
+
 def parse_users(lines: DataFrame) -> DataFrame:
     """(ip, browser, sex, age); age NULL when not a decimal integer."""
     return parse_regex_fields(lines, USER_PATTERN, USER_FIELDS)
