@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits, optionally followed by a fraction; at most 12 integer digits keeps
-# the instant far inside the timestamp range.
-_EPOCH = r"^([0-9]{1,12})(\.[0-9]+)?$"
+# Digits, optionally followed by a fraction.
+_EPOCH = r"^([0-9]+)(\.[0-9]+)?$"
+# Largest whole second whose instant fits a microsecond timestamp.
+_MAX_SECONDS = 9_223_372_036_853
 
 
 def epoch_seconds_to_timestamp(c) -> Column:
@@ -16,8 +17,8 @@ def epoch_seconds_to_timestamp(c) -> Column:
     Anything else ('', '-', '1.7e9', 'oops') gives NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    whole = F.regexp_extract(c, _EPOCH, 1)
-    return F.when(c.rlike(_EPOCH), F.timestamp_seconds(whole.cast("long")))
+    seconds = F.regexp_extract(c, _EPOCH, 1).try_cast("long")
+    return F.when(c.rlike(_EPOCH) & (seconds <= F.lit(_MAX_SECONDS)), F.timestamp_seconds(seconds))
 
 
 def local_time(c, tz: str = "Europe/Moscow") -> Column:

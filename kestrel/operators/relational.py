@@ -73,6 +73,7 @@ def joined_counts(
     group: Sequence[str],
     measures=None,
     carry: Sequence[str] = (),
+    fact_group: Sequence[str] = (),
 ) -> DataFrame:
     """Counts of the inner join ``facts ⋈ dims`` grouped by dimension columns, without joining rows.
 
@@ -82,18 +83,20 @@ def joined_counts(
     the sum of hits × copies, which equals counting the joined rows.
     ``measures`` maps output names to boolean conditions on the dimension
     columns (listed in ``carry`` when they are not grouping columns); each is
-    a count of the joined rows meeting it.
+    a count of the joined rows meeting it. ``fact_group`` adds grouping
+    columns taken from the fact side (kept through its pre-aggregation).
     """
-    hits = facts.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_hits"))
+    hits = facts.where(F.col(on).isNotNull()).groupBy(on, *fact_group).agg(F.count(F.lit(1)).alias("_hits"))
     copies = dims.where(F.col(on).isNotNull()).groupBy(on, *group, *carry).agg(F.count(F.lit(1)).alias("_copies"))
     joined = hits.join(copies, on, "inner").withColumn("_n", F.col("_hits") * F.col("_copies"))
+    keys = [*fact_group, *group]
     if measures is None:
-        return joined.groupBy(*group).agg(F.sum("_n").cast("bigint").alias("hits"))
+        return joined.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("hits"))
     aggs = [
         F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias(name)
         for name, cond in measures.items()
     ]
-    return joined.groupBy(*group).agg(*aggs)
+    return joined.groupBy(*keys).agg(*aggs)
 
 
 # Sketch size for estimated distinct counts: 2^12 buckets give a relative

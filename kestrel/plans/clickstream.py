@@ -253,7 +253,8 @@ WITH m AS (
   SELECT "partition", "offset", f[1] AS ts, f[2] AS uid, f[3] AS url, f[4] AS title, f[5] AS ua FROM m
 )
 SELECT "partition", "offset", ts, uid, url, title, ua,
-  CASE WHEN regexp_full_match(ts, '[0-9]{{1,12}}(\\.[0-9]+)?')
+  CASE WHEN regexp_full_match(ts, '[0-9]+(\\.[0-9]+)?')
+        AND TRY_CAST(split_part(ts, '.', 1) AS BIGINT) <= 9223372036853
        THEN make_timestamp(CAST(split_part(ts, '.', 1) AS BIGINT) * 1000000) END AS event_time,
   CASE WHEN regexp_matches(url, '{_HOST_PATTERN}') THEN regexp_extract(url, '{_HOST_PATTERN}', 1) END AS domain,
   CASE WHEN regexp_matches(url, '{_HOST_PATTERN}') AND ends_with(regexp_extract(url, '{_HOST_PATTERN}', 1), '.ru')
@@ -305,7 +306,8 @@ SELECT "partition", "offset", reason FROM (
   SELECT "partition", "offset",
     CASE WHEN value IS NULL THEN 'no value'
          WHEN len(f) < 5 THEN 'short'
-         WHEN NOT regexp_full_match(f[1], '[0-9]{{1,12}}(\\.[0-9]+)?') THEN 'bad time'
+         WHEN NOT coalesce(regexp_full_match(f[1], '[0-9]+(\\.[0-9]+)?')
+                  AND TRY_CAST(split_part(f[1], '.', 1) AS BIGINT) <= 9223372036853, false) THEN 'bad time'
          WHEN NOT regexp_matches(f[3], '{_HOST_PATTERN}') THEN 'bad url' END AS reason
   FROM m
 ) WHERE reason IS NOT NULL

@@ -273,6 +273,15 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("genre", "movies", "min_rating", "avg_rating", "max_rating")
 
 
+def genre_decade_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and decade of release: rated movies and the plain mean of their mean ratings."""
+    stored = build_movies_by_genre_rating(spark, data_dir)
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    return stored.groupBy("genre", decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("movies"), F.avg(F.col("rating").cast("double")).alias("avg_rating")
+    )
+
+
 def top_rated_movies_per_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best-rated movies of each genre."""
     stored = build_movies_by_genre_rating(spark, data_dir)
@@ -389,6 +398,12 @@ SELECT genre, count(*)::BIGINT AS movies, min(rating) AS min_rating, avg(CAST(ra
 FROM g GROUP BY genre
 """
 
+GENRE_DECADE_RATINGS_SQL = _BY_GENRE_RATING_SQL + """
+SELECT genre, (floor(year / 10) * 10)::INTEGER AS decade, count(*)::BIGINT AS movies,
+       avg(CAST(rating AS DOUBLE)) AS avg_rating
+FROM g GROUP BY 1, 2
+"""
+
 MOST_RATED_MOVIES_SQL = f"""
 WITH c AS ({CLEAN_MOVIES_SQL}),
 m AS ({MOVIE_MEAN_RATINGS_SQL}),

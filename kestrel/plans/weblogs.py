@@ -76,6 +76,12 @@ def count_hits_by_region(logs: DataFrame, regions: DataFrame) -> DataFrame:
     return joined_counts(logs, regions, on="ip", group=["region"])
 
 
+def count_browser_hits_per_day(logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Joined log rows per day and visitor browser (log rows without a day are left out)."""
+    dated = logs.where(F.col("date").isNotNull())
+    return joined_counts(dated, users, on="ip", group=["browser"], fact_group=["date"])
+
+
 def count_requests_per_day(logs: DataFrame) -> DataFrame:
     return count_by(logs, ["date"], "requests")
 
@@ -172,6 +178,11 @@ def browser_hits_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_browser_hits_by_sex(_access_log(spark, data_dir), _users(spark, data_dir))
 
 
+def hits_by_browser_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests per day and visitor browser, to follow browser shares over time."""
+    return count_browser_hits_per_day(_access_log(spark, data_dir), _users(spark, data_dir))
+
+
 def hits_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged requests per visitor region."""
     return count_hits_by_region(_access_log(spark, data_dir), _ip_regions(spark, data_dir))
@@ -273,6 +284,13 @@ FROM logs l JOIN users u ON l.ip = u.ip
 GROUP BY u.browser
 """
 
+HITS_BY_BROWSER_PER_DAY_SQL = f"""
+WITH logs AS ({ACCESS_LOG_SQL}), users AS ({USERS_SQL})
+SELECT l.date, u.browser, count(*)::BIGINT AS hits
+FROM logs l JOIN users u ON l.ip = u.ip WHERE l.date IS NOT NULL
+GROUP BY l.date, u.browser
+"""
+
 HITS_BY_REGION_SQL = f"""
 WITH logs AS ({ACCESS_LOG_SQL}), regions AS ({IP_REGIONS_SQL})
 SELECT r.region, count(*)::BIGINT AS hits FROM logs l JOIN regions r ON l.ip = r.ip GROUP BY r.region

@@ -9,6 +9,7 @@ CASES = [
     (weblogs.busiest_days, weblogs.BUSIEST_DAYS_SQL, True),
     (weblogs.browser_hits_by_sex, weblogs.BROWSER_HITS_BY_SEX_SQL, False),
     (weblogs.hits_by_region, weblogs.HITS_BY_REGION_SQL, False),
+    (weblogs.hits_by_browser_per_day, weblogs.HITS_BY_BROWSER_PER_DAY_SQL, False),
     (weblogs.requests_per_day, weblogs.REQUESTS_PER_DAY_SQL, False),
     (weblogs.hits_by_status_per_day, weblogs.HITS_BY_STATUS_PER_DAY_SQL, False),
     (weblogs.bytes_per_day, weblogs.BYTES_PER_DAY_SQL, False),
