@@ -22,6 +22,7 @@ from kestrel.operators.relational import (
     traffic_stats,
 )
 from kestrel.session import run_folder
+from kestrel.sinks.catalog import register_table
 from kestrel.sinks.files import read_partitioned, write_partitioned, write_side_output
 from kestrel.sources.lines import read_lines, table_path
 from kestrel.sources.weblog import (
@@ -47,10 +48,9 @@ def store_daily_logs(logs: DataFrame, path: str, view: str | None = "logs") -> D
     day stays text) and, when ``view`` is given, registered under that name.
     """
     write_partitioned(logs.select(*DAILY_LOG_COLUMNS), path, by="date", spread=["ip"])
-    stored = read_partitioned(logs.sparkSession, path, DAILY_LOG_SCHEMA)
     if view:
-        stored.createOrReplaceTempView(view)
-    return stored
+        return register_table(logs.sparkSession, view, path, DAILY_LOG_SCHEMA)
+    return read_partitioned(logs.sparkSession, path, DAILY_LOG_SCHEMA)
 
 
 def count_busiest_days(logs: DataFrame, k: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from kestrel.sources.weblog import (
 )
 from kestrel.sources.posts import parse_post_rows, post_record_lines
 from kestrel.sources.csv_records import parse_csv_records
+from kestrel.sources.delimited import read_delimited
 from kestrel.sources.edges import parse_edges
 from kestrel.sources.ids import parse_ids
 from kestrel.sources.topic import VIEW_MESSAGE_SCHEMA, read_topic, read_topic_batch
@@ -30,6 +31,7 @@ __all__ = [
     "parse_regex_fields",
     "parse_users",
     "post_record_lines",
+    "read_delimited",
     "read_lines",
     "read_topic",
     "read_topic_batch",
