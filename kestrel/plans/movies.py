@@ -412,3 +412,50 @@ j AS (SELECT ids.movieid, coalesce(m.ratings, 0)::BIGINT AS ratings, m.rating FR
 SELECT row_number() OVER (ORDER BY ratings DESC, movieid ASC)::INTEGER AS rank, movieid, ratings, rating
 FROM j ORDER BY ratings DESC, movieid ASC LIMIT 10
 """
+
+# Keyed tables keep, for rows sharing a key, the least remaining value.
+MOVIES_TABLE_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL})
+SELECT title, year, movieid, min(list_sort(list_distinct(genres))) AS genres FROM c GROUP BY title, year, movieid
+"""
+
+MOVIES_BY_GENRE_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+g AS (SELECT unnest(list_distinct(genres)) AS genre, year, movieid, title FROM c)
+SELECT genre, year, movieid, min(title) AS title FROM g GROUP BY genre, year, movieid
+"""
+
+MOVIES_BY_GENRE_RATING_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+m AS ({MOVIE_MEAN_RATINGS_SQL}),
+g AS (
+  SELECT unnest(list_distinct(c.genres)) AS genre, c.year, c.movieid, CAST(m.rating AS FLOAT) AS rating, c.title
+  FROM c JOIN m ON c.movieid = m.movieid WHERE m.rating IS NOT NULL
+)
+SELECT genre, year, movieid, min(rating) AS rating, min(title) AS title FROM g GROUP BY genre, year, movieid
+"""
+
+TOP_RATED_MOVIES_PER_GENRE_SQL = f"""
+WITH t AS ({MOVIES_BY_GENRE_RATING_SQL}),
+r AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY rating DESC, movieid ASC, year DESC)::INTEGER AS rank,
+             movieid, year, rating, title FROM t)
+SELECT genre, rank, movieid, year, rating, title FROM r WHERE rank <= 10
+"""
+
+GENRE_YEAR_MOVIES_SQL = f"""
+WITH t AS ({MOVIES_BY_GENRE_SQL})
+SELECT year, movieid, title FROM t WHERE genre = 'Horror' AND year BETWEEN 1980 AND 1990
+ORDER BY year DESC, movieid ASC
+"""
+
+BAD_MOVIE_ROWS_SQL = f"""
+WITH raw AS ({MOVIES_CSV_SQL})
+SELECT "movieId", title, genres FROM raw
+WHERE NOT coalesce(
+  genres IS NOT NULL AND genres <> '(no genres listed)'
+  AND regexp_full_match(trim("movieId", {_WS}), '[+-]?[0-9]+')
+  AND TRY_CAST(trim("movieId", {_WS}) AS INTEGER) IS NOT NULL
+  AND title IS NOT NULL
+  AND TRY_CAST(NULLIF(regexp_extract(trim(title, ' '), '(?s).*\\(([0-9]+)\\)', 1), '') AS INTEGER) IS NOT NULL,
+  false)
+"""
