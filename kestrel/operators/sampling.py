@@ -46,11 +46,19 @@ def expand_copies(counts: DataFrame, key: str, n: str, chunk: int = COPIES_PER_C
     return small.unionByName(big)
 
 
+def bucket_count(ids: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Number of random buckets for ``ids``: one per ``rows_per_bucket`` rows, at least one.
+
+    It depends only on the number of rows, so results do not change with the
+    cluster; counting needs no shuffle.
+    """
+    return max(1, math.ceil(ids.count() / rows_per_bucket))
+
+
 def _keyed_rows(ids: DataFrame, id_col: str, seed: int, buckets: int | None, rows_per_bucket: int):
-    counts = ids.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
     if buckets is None:
-        total = counts.agg(F.sum("_n")).first()[0] or 0
-        buckets = max(1, math.ceil(total / rows_per_bucket))
+        buckets = bucket_count(ids, rows_per_bucket)
+    counts = ids.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
     rows = expand_copies(counts, id_col, "_n")
     rows = rows.select(
         id_col,

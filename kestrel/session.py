@@ -28,8 +28,9 @@ def shared_root(spark: SparkSession) -> str:
                 f"{_CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="kestrel-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
