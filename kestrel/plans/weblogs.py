@@ -47,7 +47,7 @@ def store_daily_logs(logs: DataFrame, path: str, view: str | None = "logs") -> D
     the default partition. The table is read back with an explicit schema (the
     day stays text) and, when ``view`` is given, registered under that name.
     """
-    write_partitioned(logs.select(*DAILY_LOG_COLUMNS), path, by="date", spread=["ip"])
+    write_partitioned(logs.select(*DAILY_LOG_COLUMNS), path, by="date")
     if view:
         return register_table(logs.sparkSession, view, path, DAILY_LOG_SCHEMA)
     return read_partitioned(logs.sparkSession, path, DAILY_LOG_SCHEMA)

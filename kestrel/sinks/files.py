@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import default_parallelism
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
@@ -25,24 +22,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     write_lines(df.select(line.alias("line")), path)
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    by: str,
-    spread: Sequence[str] = (),
-    partitions: int | None = None,
-) -> None:
+def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Writes Parquet partitioned by ``by``, overwriting only the partitions present in ``df``.
 
-    Rows are range-partitioned on ``by`` and the ``spread`` columns before the
-    write: each task then writes one or two partition folders, and a hot value
-    of ``by`` is split over several tasks instead of landing in one. Rows whose
-    ``by`` is NULL go to the default partition.
+    Rows are rebalanced on ``by`` before the write: one hash shuffle sends
+    each value to its own tasks, and adaptive execution splits any value
+    larger than the advisory partition size (a hot day) over several tasks
+    and merges small ones, so every task writes one folder with files of
+    similar size, in a single pass over the input. Rows whose ``by`` is NULL
+    go to the default partition.
     """
-    n = partitions or default_parallelism(df.sparkSession)
-    laid_out = df.repartitionByRange(n, F.col(by), *[F.col(c) for c in spread])
     (
-        laid_out.sortWithinPartitions(by)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
