@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.session import run_folder
@@ -57,13 +57,19 @@ def breadth_first(
     spark = edges.sparkSession
     folder = run_folder(spark, "bfs")
 
-    def stored(level: DataFrame, hop: int) -> DataFrame:
+    def stored(level: DataFrame, hop: int, hit=F.lit(False)):
+        """Writes a level and returns it read back, with its size and whether it holds the target.
+
+        The size and the target test are observed while the level is
+        written, so they cost no extra job.
+        """
         path = f"{folder}/level={hop}"
-        level.write.parquet(path)
-        return spark.read.schema("node string, distance int").parquet(path)
+        seen = Observation(f"bfs-level-{hop}")
+        level.observe(seen, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit")).write.parquet(path)
+        return spark.read.schema("node string, distance int").parquet(path), seen.get
 
     seed = spark.range(1).select(F.lit(source).cast("string").alias("node"), F.lit(0).alias("distance"))
-    levels = [stored(seed, 0)]
+    levels = [stored(seed, 0)[0]]
     if target is not None and source == target:
         return SearchResult(levels, 0)
     graph = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,10 +85,9 @@ def breadth_first(
             for level in levels[1:]:
                 visited = visited.unionByName(level.select("node"))
             fresh = reached.join(visited, "node", "left_anti").select("node", F.lit(hop).alias("distance"))
-            fresh = stored(fresh, hop)
             hit = F.lit(False) if target is None else (F.col("node") == F.lit(target))
-            stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit")).first()
-            if stats["n"] == 0:
+            fresh, stats = stored(fresh, hop, hit)
+            if not stats.get("n"):
                 break
             levels.append(fresh)
             frontier, frontier_rows = fresh, stats["n"]
