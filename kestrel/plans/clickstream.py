@@ -12,6 +12,7 @@ visitors use HyperLogLog++ state, which has a fixed size per group.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,13 @@ from kestrel.functions.time import epoch_seconds_to_timestamp
 from kestrel.functions.url import label_zone, url_host
 from kestrel.operators.relational import estimated_distinct, top_k, top_k_per_group, traffic_stats
 from kestrel.session import run_folder
+from kestrel.sinks.files import write_side_output
 from kestrel.sources.lines import table_path
 from kestrel.sources.topic import read_topic, read_topic_batch
 from kestrel.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
 VIEW_FIELDS = ("ts", "uid", "url", "title", "ua")
 
 
@@ -119,7 +123,8 @@ def decode_view_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_view_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Writes the bad messages with their reason to their own folder and returns them."""
     path = target or run_folder(spark, "bad_view_messages")
-    bad_messages(_messages(spark, data_dir)).write.mode("overwrite").parquet(path)
+    rejected = write_side_output(bad_messages(_messages(spark, data_dir)), path)
+    log.info("quarantined %d page-view messages into %s", rejected, path)
     return spark.read.parquet(path)
 
 

@@ -11,6 +11,8 @@ movie before any join, and genres are exploded only after it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from kestrel.sinks.keyed import KeyedLayout, read_keyed, write_keyed
 from kestrel.sources.csv_records import parse_csv_records
 from kestrel.sources.lines import read_lines, table_path
 
+log = logging.getLogger(__name__)
+
 MOVIE_HEADER = ("movieId", "title", "genres")
 RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 NO_GENRES = "(no genres listed)"
@@ -187,7 +191,8 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_movie_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Writes the rows cleaning drops to their own folder and returns them."""
     path = target or run_folder(spark, "bad_movie_rows")
-    write_side_output(rejected_movie_rows(_raw_movies(spark, data_dir)), path)
+    rejected = write_side_output(rejected_movie_rows(_raw_movies(spark, data_dir)), path)
+    log.info("quarantined %d catalogue rows into %s", rejected, path)
     return spark.read.parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_side_output(df: DataFrame, path: str) -> int:
-    """Writes rejected rows to their own folder and returns how many were written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Writes rejected rows to their own folder and returns how many were written.
+
+    The count is observed while writing, so it costs no second pass.
+    """
+    written = Observation("side-output")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return written.get["rows"]
