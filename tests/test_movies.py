@@ -7,6 +7,7 @@ from kestrel.plans import movies as m
 from kestrel.sources.csv_records import parse_csv_records
 from kestrel.sinks.keyed import read_keyed
 
+# Catalogue and rating lines made up for the test, with deliberately bad rows.
 CATALOGUE = [
     "movieId,title,genres",
     "1, Night Shed (1980) ,Horror",

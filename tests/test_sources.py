@@ -37,6 +37,7 @@ def test_linear_log_parser_equals_pattern(spark, parts):
 
 
 def test_log_pattern_cases(spark):
+    # Log lines made up for the test, some deliberately off the pattern.
     rows = [
         "1.1.1.1\t\t\t20140101093000\t/a\t100\t200\tOpera/12.0 (X11)",
         "1.1.1.1\t\t\t20140101093000\t/a\tb\t-\t404\tOpera/12.0 (X11)",
@@ -71,6 +72,7 @@ def test_users_and_regions(spark):
 
 
 def test_post_records(spark):
+    # A post dump made up for the test, with a line cut short on purpose.
     rows = [
         '<?xml version="1.0"?>',
         "<rows>",

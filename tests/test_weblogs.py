@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, data_root, job, sql, ordered, folder):
 
 
 def test_hand_written_log_and_users(spark):
+    # Log and visitor lines made up for the test.
     logs = spark.createDataFrame(
         [
             ("1.1.1.1\t\t\t20140101093000\t/a\t100\t200\tOpera/12.0 (X11)",),
