@@ -118,3 +118,23 @@ def test_window_view_sum_is_twice_the_timed_messages(spark, sf001):
     state, finish = c.stream_zone_windows_from(views, n=None, exact=True)
     total = finish(state).agg(F.sum("view")).first()[0]
     assert total == 2 * views.where(F.col("event_time").isNotNull()).count()
+
+
+def test_real_topic_in_micro_batches_with_restart(spark, sf001, tmp_path):
+    messages_table = c.read_topic_batch(spark, f"{sf001}/view_messages.parquet")
+    folder = str(tmp_path / "topic")
+    # Replay the topic as four files, delivered one per micro-batch, in offset order.
+    slices = messages_table.withColumn("_slice", F.pmod(F.col("offset"), F.lit(4)))
+    for i in range(4):
+        slices.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
+        if i == 1:
+            state, finish = c.stream_top_domains_from(_stream_views(spark, folder), k=10, exact=True)
+            run_stream(state, str(tmp_path / "sink"), str(tmp_path / "ckpt"), finish)
+    state, finish = c.stream_top_domains_from(_stream_views(spark, folder), k=10, exact=True)
+    resumed = run_stream(state, str(tmp_path / "sink"), str(tmp_path / "ckpt"), finish)
+    streamed = [tuple(r) for r in resumed.result().collect()]
+    batch_state, batch_finish = c.stream_top_domains_from(c.decode_views(messages_table), k=10, exact=True)
+    batch = [tuple(r) for r in batch_finish(batch_state).collect()]
+    # The order is fixed (views descending, ties by domain), so the lists must be equal.
+    assert streamed == batch
+    assert [r[1] for r in streamed] == sorted((r[1] for r in streamed), reverse=True)
