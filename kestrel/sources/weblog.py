@@ -103,8 +103,11 @@ def parse_access_log(lines: DataFrame, keep_line: bool = False, line_col: str =
         F.when(ok, F.regexp_extract(agent_start, r"(?s)^(.\S*)", 1)).alias("user_agent"),
     ]
     if keep_line:
-        return steps.select(F.col("_line").alias(line_col), ok.alias("matched"), *cols)
-    return steps.select(*cols)
+        cols = [F.col("_line").alias(line_col), ok.alias("matched"), *cols]
+    # One row per line, emitted through a generator: filters that callers put
+    # on the parsed columns then run on them instead of being pushed back into
+    # the parse, which would evaluate it twice.
+    return steps.select(F.inline(F.array(F.struct(*cols))))
 
 
 def parse_users(lines: DataFrame) -> DataFrame:

@@ -61,3 +61,27 @@ def test_xml_round_trip(spark, records):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = [(r.id, r.creation_date, r.tags) for r in parse_post_rows(df).collect()]
     assert got == [tuple(r) for r in records]
+
+
+_DATES = st.sampled_from(["2010-01-01", "2016-05-05", "2011-01-01", "&#50;010-01-01", "20&#49;6-02-02", "2&#48;11", "", "201"])
+
+
+@_SETTINGS
+@given(st.lists(st.tuples(_DATES, st.booleans(), st.sampled_from(['"', "'"])), min_size=1, max_size=30))
+def test_year_prefilter_keeps_every_wanted_record(spark, records):
+    from pyspark.sql import functions as F
+
+    from kestrel.sources.posts import attribute_prefix_filter
+
+    # Raw date text may hold character references, as XML allows.
+    lines = [
+        f"  <row Id={quote}{i}{quote} CreationDate{' = ' if spaced else '='}{quote}{date}{quote} />"
+        for i, (date, spaced, quote) in enumerate(records)
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    years = ("2010", "2016")
+
+    def wanted(rows):
+        return sorted(r.id for r in rows.where(F.substring("creation_date", 1, 4).isin(*years)).collect())
+
+    assert wanted(parse_post_rows(attribute_prefix_filter(df, "CreationDate", years))) == wanted(parse_post_rows(df))
