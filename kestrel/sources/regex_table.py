@@ -42,5 +42,7 @@ def parse_regex_fields(
         value = decimal_int(raw) if kind == "int" else raw
         cols.append(F.when(matched, value).alias(name))
     if keep_line:
-        return lines.select(line.alias(line_col), matched.alias("matched"), *cols)
-    return lines.select(*cols)
+        cols = [line.alias(line_col), matched.alias("matched"), *cols]
+    # One row per line through a generator, so filters on the fields are not
+    # pushed back into the pattern match and evaluated twice.
+    return lines.select(F.inline(F.array(F.struct(*cols))))
