@@ -240,6 +240,8 @@ def _hang_together(linked: np.ndarray, reps: np.ndarray) -> np.ndarray:
 def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the shingle sets of each bucket exactly: links and smallest connected class."""
     for group in _groups(batches):
+        _, first = np.unique(group["rep"].to_numpy(), return_index=True)  # ids may repeat
+        group = group.take(pa.array(np.sort(first))).combine_chunks()
         if group.num_rows < 2:
             continue
         texts = group["text"]
