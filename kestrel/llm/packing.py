@@ -32,33 +32,56 @@ ROOM_WEIGHTS = (1.0, 0.001, 0.001)
 END_ID = 0
 GROUP_PIECES = 16_384
 #: Words whose ids a task keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 500_000
 
 
 class WordIds(dict):
     """Ids of words, as little-endian 32-bit bytes; a text's ids are those of its words.
 
-    Holds for tokenizers that drop white space and never join characters across it.
+    Holds for tokenizers that lower-case, drop white space and never join characters across
+    it. Once KEPT_WORDS are kept, they move to ``older``, and what was there is forgotten.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older[word]
+        return ids
 
     def add(self, words: set[str]) -> None:
         """Encode the words not known yet, all at once; a closing comma or stop on its own."""
-        new = [word for word in words if word not in self]
+        new = [word for word in words if word not in self and word not in self.older]
         if len(self) + len(new) > KEPT_WORDS:
+            self.older = dict(self)
             self.clear()
-            new = list(words)
-        split = {w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()}
-        stems = {w[:-1] for w in split} | {w[-1] for w in split}
-        whole = [w for w in stems.union(new) if w not in split and w not in self]
-        encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
-        for word, encoding in zip(whole, encoded, strict=True):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
-        for word in split:
-            self[word] = self[word[:-1]] + self[word[-1]]
+            new = [word for word in words if word not in self.older]
+        parts = {word: _simple_parts(word) for word in new}
+        stems = set().union(*parts.values())
+        stems = [stem for stem in stems if stem not in self and stem not in self.older]
+        self.add_stems([stem for stem in stems if stem.isalpha()], together=True)
+        self.add_stems([stem for stem in stems if not stem.isalpha()], together=False)
+        for word, both in parts.items():
+            self[word] = self[both[0]] if len(both) == 1 else self[both[0]] + self[both[1]]
+
+    def add_stems(self, stems: list[str], together: bool) -> None:
+        """Encode stems as one text, cut after each token that ends a word, or one by one."""
+        if together:
+            (joined,) = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+            ids = np.array(joined.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(stems):
+                data = ids.tobytes()
+                self.update(zip(stems, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+                return
+        encoded = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
+        for stem, encoding in zip(stems, encoded, strict=True):
+            self[stem] = np.array(encoding.ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -69,6 +92,14 @@ class WordIds(dict):
             return b"".join(map(self.__getitem__, words))
 
 
+def _simple_parts(word: str) -> tuple[str, ...]:
+    """A word of letters in lower case, its closing comma or stop apart; others as they are."""
+    stem = word[:-1] if word[-1:] in (",", ".") else word
+    if not stem.isalpha():
+        return (word,)
+    return (stem.lower() if stem.isascii() else stem, *word[len(stem) :])
+
+
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> WordIds:
     return WordIds(load_tokenizer(path))
