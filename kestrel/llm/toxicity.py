@@ -145,37 +145,43 @@ def evidence(text: F.Column, model) -> F.Column:
     return measure(F.coalesce(text, F.lit("")))
 
 
-def fit_toxicity(
-    labelled: DataFrame, fold: F.Column, text: str = "text", toxic: str = "toxic"
-) -> ToxicityModel | None:
-    """Fit a model on all labelled texts; None unless both classes occur in both parts.
-
-    Rows where ``fold`` is 1 fit the score, all others the counts. Rows without a text or
-    a label are left out. The driver receives sequence counts (2^24 rows at the very most)
-    and a tally of evidence, never texts.
+def label_fold(doc_id: F.Column) -> F.Column:
+    """One of five parts of the documents; part 0 is never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5
+
+
+def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """A model of all labelled documents outside part 0; None unless both classes occur.
+
+    Part 1 fits the score, parts 2 to 4 the counts. Documents without a text or a label of 0
+    or 1 are left out. The driver receives sequence counts (2^24 rows at the very most) and
+    a tally of evidence, never texts. Labels grow with the documents, so they are never
+    broadcast, and only what the fit needs of a document is shuffled to them.
     """
-    rows = labelled.select(
-        F.col(text).alias("text"), F.col(toxic).alias("toxic"), (fold == 1).alias("held")
-    ).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    counts = count_sequences(rows.where(~F.col("held")), "text", "toxic").toPandas()
-    counts = counts.sort_values("sequence")
+    fold = label_fold(F.col("doc_id"))
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
+    marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    marks = marks.hint("merge")
+    counts = count_sequences(texts.where(fold > 1).join(marks, "doc_id"), "text", "toxic")
+    counts = counts.toPandas().sort_values("sequence")
     if not (counts["toxic"].any() and counts["ordinary"].any()):
         return None
     model = ToxicityModel(*(counts[c].to_numpy() for c in ("sequence", "toxic", "ordinary")))
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    step = F.round(evidence(F.col("text"), shared) / STEP).alias("step")
     tally = (
-        rows.where("held")
-        .groupBy(F.round(evidence(F.col("text"), shared) / STEP).alias("step"))
+        texts.where(fold == 1)
+        .select("doc_id", step)
+        .join(marks, "doc_id")
+        .groupBy("step")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
         .toPandas()
         .sort_values("step")
     )
-    marked = tally["toxic"].to_numpy()
-    if not 0 < marked.sum() < tally["texts"].sum():
+    toxic = tally["toxic"].to_numpy()
+    if not 0 < toxic.sum() < tally["texts"].sum():
         return None
-    model.fit_score(
-        tally["step"].to_numpy() * STEP, marked, tally["texts"].to_numpy() - marked
-    )
+    model.fit_score(tally["step"].to_numpy() * STEP, toxic, tally["texts"].to_numpy() - toxic)
     return model
 
 
@@ -187,19 +193,6 @@ def toxicity_score(text: F.Column, model: ToxicityModel | None, spark: SparkSess
     return 1 / (1 + F.exp((F.lit(model.limit) - found) / model.spread))
 
 
-def label_fold(doc_id: F.Column) -> F.Column:
-    """One of five parts of the documents; part 0 is never learned from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5
-
-
-def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model of the labelled documents outside part 0."""
-    marks = labels.select(F.col("doc_id").alias("__doc"), F.col("toxic").alias("__toxic"))
-    marks = marks.where(label_fold(F.col("__doc")) != 0)
-    joined = documents.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("__doc"))
-    return fit_toxicity(joined, label_fold(F.col("doc_id")), toxic="__toxic")
-
-
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and prediction of every document, and whether its label was held out."""
     documents = read_table(spark, data_dir, "documents")
