@@ -33,6 +33,7 @@ END_ID = 0
 GROUP_PIECES = 16_384
 #: Words whose ids a task keeps.
 KEPT_WORDS = 500_000
+TEXTS_AT_ONCE = 256
 
 
 class WordIds(dict):
@@ -83,13 +84,10 @@ class WordIds(dict):
         for stem, encoding in zip(stems, encoded, strict=True):
             self[stem] = np.array(encoding.ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self.add(set(words))
-            return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        self.add(set().union(*words))
+        return [b"".join(map(self.__getitem__, each)) for each in words]
 
 
 def _simple_parts(word: str) -> tuple[str, ...]:
@@ -120,11 +118,13 @@ def tokenised_pieces(
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(value.as_py()) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * SEQUENCE_TOKENS)):
-                    part = ids[at : at + 4 * SEQUENCE_TOKENS]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                docs, texts = (c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns)
+                for doc, ids in zip(docs, encoder.encode(texts), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * SEQUENCE_TOKENS)):
+                        part = ids[at : at + 4 * SEQUENCE_TOKENS]
+                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = zip(*rows, strict=True) if rows else [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch(

@@ -59,4 +59,4 @@ def test_every_capacity_counts():
 def test_words_alone_give_the_ids_of_the_text(text):
     tokenizer = load_tokenizer(PATH)
     whole = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(WordIds(tokenizer).encode(text), "<u4").tolist() == whole
+    assert np.frombuffer(WordIds(tokenizer).encode([text])[0], "<u4").tolist() == whole
