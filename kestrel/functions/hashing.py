@@ -13,8 +13,3 @@ from pyspark.sql import functions as F
 def seeded_hash(seed: int, *cols) -> Column:
     """A 64-bit hash of the seed and the given columns (xxHash64)."""
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
-def uniform_int(seed: int, lo: int, hi: int, *cols) -> Column:
-    """A draw from lo..hi (inclusive) keyed by the seed and the given columns."""
-    return F.lit(lo) + F.pmod(seeded_hash(seed, *cols), F.lit(hi - lo + 1))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # line feed, carriage return, vertical tab and form feed.
 WHITESPACE = " \t\n\r\x0b\x0c"
 
-_DECIMAL_INT = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_INT = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -47,11 +47,6 @@ def field(arr, i: int) -> Column:
     return F.get(_col(arr), F.lit(i))
 
 
-def first_token(c) -> Column:
-    """Text before the first white-space character."""
-    return F.regexp_extract(_col(c), r"^(\S*)", 1)
-
-
 def title_year(title) -> Column:
     """The digits of the last '(digits)' group of a title as an int; NULL if none or out of range."""
     digits = F.regexp_extract(_col(title), r"(?s).*\(([0-9]+)\)", 1)

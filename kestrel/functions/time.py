@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits, optionally followed by a fraction.
-_EPOCH = r"^([0-9]+)(\.[0-9]+)?$"
+_EPOCH = r"^([0-9]+)(\.[0-9]+)?\z"
 # Largest whole second whose instant fits a microsecond timestamp.
 _MAX_SECONDS = 9_223_372_036_853
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
+
 
 def url_host(url) -> Column:
     """Host of an absolute URL, case kept, port and user info dropped.
@@ -12,7 +14,7 @@ def url_host(url) -> Column:
     Invalid URLs (a space, no scheme, plain text, a non-ASCII host) give NULL.
     """
     url = F.col(url) if isinstance(url, str) else url
-    return F.try_parse_url(url, F.lit("HOST"))
+    return F.when(url.rlike(_SCHEME), F.try_parse_url(url, F.lit("HOST")))
 
 
 def label_zone(host, suffix: str = ".ru", inside: str = "ru", outside: str = "not ru") -> Column:

@@ -1,99 +1,70 @@
 """Breadth-first search over a directed edge list, one Spark job per hop.
 
-Each hop joins the frontier to the edges, keeps the destinations not seen
-before and writes them as a table in the session's shared folder. Reading
-the level back cuts the lineage (the plan does not grow with the number of
-hops), survives the loss of executors, and computes each level exactly once.
-Visited vertices are the union of the stored levels, so no level is ever
-rewritten. A frontier whose size is below a checked bound is
-broadcast, so the edges are scanned in place with no shuffle and hub vertices
-cause no skew; larger frontiers take a shuffle join, where adaptive execution
-splits skewed partitions.
+The parsed edges are written once to the session's shared folder. Each hop joins the
+frontier to them, keeps the destinations not seen before and writes these as the next
+level of one table in the same folder. Reading it back cuts the lineage (the plan does
+not grow with the number of hops), survives the loss of executors, and computes each
+level exactly once. Spark chooses the joins by the sizes it finds; adaptive execution
+splits the partitions of hub vertices.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.session import run_folder
 
-# Frontiers of at most this many vertices are broadcast to the edge scan.
-BROADCAST_FRONTIER_ROWS = 2_000_000
+_LEVELS = "node string, distance int"
 
 
-def simple_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct (src, dst) pairs with both ends present; self-loops removed (they never shorten a path)."""
+def usable_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(src, dst) with both ends present; self-loops removed (they never shorten a path)."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    return e.distinct()
+    return e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
 
 
 @dataclass
 class SearchResult:
-    """Levels of a breadth-first search: ``levels[d]`` holds the vertices at distance d."""
+    """Vertices with their distances, and the distance of the target if it was reached."""
 
-    levels: list[DataFrame]
+    reached: DataFrame
     found_at: int | None
 
     def distances(self) -> DataFrame:
-        out = self.levels[0]
-        for level in self.levels[1:]:
-            out = out.unionByName(level)
-        return out
+        return self.reached
 
 
 def breadth_first(
-    edges: DataFrame,
-    source: str,
-    target: str | None = None,
-    max_hops: int | None = None,
-    broadcast_rows: int = BROADCAST_FRONTIER_ROWS,
+    edges: DataFrame, source: str, target: str | None = None, max_hops: int | None = None
 ) -> SearchResult:
     """Searches from ``source``; stops when ``target`` is reached, the frontier is empty or at ``max_hops``."""
     spark = edges.sparkSession
     folder = run_folder(spark, "bfs")
 
-    def stored(level: DataFrame, hop: int, hit=F.lit(False)):
-        """Writes a level and returns it read back, with its size and whether it holds the target.
-
-        The size and the target test are observed while the level is
-        written, so they cost no extra job.
-        """
-        path = f"{folder}/level={hop}"
+    def add_level(nodes: DataFrame, hop: int):
+        """Writes a level; its size and whether it holds the target are observed meanwhile."""
         seen = Observation(f"bfs-level-{hop}")
-        level.observe(seen, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit")).write.parquet(path)
-        return spark.read.schema("node string, distance int").parquet(path), seen.get
-
-    seed = spark.range(1).select(F.lit(source).cast("string").alias("node"), F.lit(0).alias("distance"))
-    levels = [stored(seed, 0)[0]]
-    if target is not None and source == target:
-        return SearchResult(levels, 0)
-    graph = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frontier, frontier_rows, hop, found = levels[0], 1, 0, None
-        while max_hops is None or hop < max_hops:
-            hop += 1
-            front = frontier.select(F.col("node").alias("src"))
-            if frontier_rows <= broadcast_rows:
-                front = F.broadcast(front)
-            reached = graph.join(front, "src", "left_semi").select(F.col("dst").alias("node")).distinct()
-            visited = levels[0].select("node")
-            for level in levels[1:]:
-                visited = visited.unionByName(level.select("node"))
-            fresh = reached.join(visited, "node", "left_anti").select("node", F.lit(hop).alias("distance"))
-            hit = F.lit(False) if target is None else (F.col("node") == F.lit(target))
-            fresh, stats = stored(fresh, hop, hit)
-            if not stats.get("n"):
-                break
-            levels.append(fresh)
-            frontier, frontier_rows = fresh, stats["n"]
-            if stats["hit"]:
-                found = hop
-                break
-        return SearchResult(levels, found)
-    finally:
-        graph.unpersist()
+        hit = F.lit(False) if target is None else F.col("node") == F.lit(target)
+        observed = nodes.observe(seen, F.count(F.lit(1)).alias("n"), F.max(hit).alias("hit"))
+        observed.write.parquet(f"{folder}/levels/distance={hop}")
+        return seen.get
+
+    def levels() -> DataFrame:
+        return spark.read.schema(_LEVELS).parquet(f"{folder}/levels")
+
+    stats = add_level(spark.range(1).select(F.lit(source).cast("string").alias("node")), 0)
+    if stats["hit"] or max_hops == 0:
+        return SearchResult(levels(), 0 if stats["hit"] else None)
+    usable_edges(edges).write.parquet(f"{folder}/edges")
+    graph = spark.read.schema("src string, dst string").parquet(f"{folder}/edges")
+    hop = 0
+    while stats["n"] and not stats["hit"] and (max_hops is None or hop < max_hops):
+        visited = levels()
+        front = visited.where(F.col("distance") == hop).select(F.col("node").alias("src"))
+        reached = graph.join(front, "src", "left_semi").select(F.col("dst").alias("node")).distinct()
+        hop += 1
+        stats = add_level(reached.join(visited, "node", "left_anti"), hop)
+    return SearchResult(levels(), hop if stats["hit"] else None)

@@ -22,23 +22,6 @@ def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def conditional_counts(
-    df: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """One count column per listed value (exact text match); other values add 0.
-
-    With ``weight``, each row counts as that many.
-    """
-    aggs = []
-    for v in values:
-        hit = F.col(column) == F.lit(v)
-        if weight is None:
-            aggs.append(F.count_if(hit).alias(v))
-        else:
-            aggs.append(F.sum(F.when(hit, F.col(weight)).otherwise(F.lit(0))).cast("bigint").alias(v))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def top_k(df: DataFrame, order: Sequence, k: int) -> DataFrame:
     """The first k rows in ``order`` (a global top-k, planned as TakeOrderedAndProject)."""
     return df.orderBy(*_cols(order)).limit(k)

@@ -83,7 +83,7 @@ def shuffle_rows(
     """A random permutation of the rows as (pos, id) with pos = 1..n, no gaps or repeats.
 
     Global positions are the bucket's offset (a running sum over the small
-    table of bucket sizes, broadcast back) plus the rank within the bucket.
+    table of bucket sizes, joined back) plus the rank within the bucket.
     """
     rows, buckets = _keyed_rows(ids, id_col, seed, buckets, rows_per_bucket)
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -93,7 +93,7 @@ def shuffle_rows(
         (F.sum("_size").over(Window.orderBy("bucket")) - F.col("_size")).alias("_offset"),
     )
     ranked = rows.withColumn("_rank", F.row_number().over(_bucket_order(id_col)))
-    placed = ranked.join(F.broadcast(offsets), "bucket")
+    placed = ranked.join(offsets, "bucket")
     return placed.select((F.col("_offset") + F.col("_rank")).cast("bigint").alias("pos"), F.col(id_col).alias("id"))
 
 

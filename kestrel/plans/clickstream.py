@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +89,6 @@ def roll_up_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def zone_windows(views: DataFrame, size: str = "2 seconds", slide: str = "1 second") -> Column:
-    return F.window(F.col("event_time"), size, slide)
-
-
 def first_windows(df: DataFrame, n: int | None = 20) -> DataFrame:
     """Orders by window start, views descending, zone; keeps the first n rows."""
     if n is None:
@@ -151,14 +148,56 @@ def top_domains_per_minute(spark: SparkSession, data_dir: str, k: int = 3) -> Da
 # ---------------------------------------------------------------- stream entry points
 
 
-def _stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_views(read_topic(spark, folder=data_dir, file_glob="view_messages.parquet"))
+@dataclass(frozen=True)
+class StreamJob:
+    """Where a stream job reads, and where and how long it runs.
+
+    With ``folder`` the job keeps its snapshots and checkpoint there, and a later call with
+    the same folder goes on where this one stopped. Messages come from ``brokers`` if given,
+    else from the stored topic. Without an ``interval`` the job handles what is available
+    and stops; with one it runs until ``timeout`` seconds pass, or for ever.
+    ``files_per_batch`` cuts a stored topic into several micro-batches.
+    """
+
+    folder: str | None = None
+    brokers: str | None = None
+    topic: str = "page_views"
+    starting_offsets: str = "earliest"
+    interval: str | None = None
+    timeout: float | None = None
+    console: bool = False
+    files_per_batch: int | None = None
 
 
-def _run(stream: DataFrame, name: str, finish, output_mode: str = "complete") -> DataFrame:
-    spark = stream.sparkSession
-    base = run_folder(spark, name)
-    run = run_stream(stream, f"{base}/snapshots", f"{base}/checkpoint", finish, output_mode=output_mode)
+ONCE = StreamJob()
+
+
+def _stream_views(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    # as a pattern, the path may be one file or a folder of files
+    messages = read_topic(
+        spark,
+        folder=f"{data_dir.rstrip('/')}/{{view_messages.parquet}}",
+        brokers=job.brokers,
+        topic=job.topic,
+        starting_offsets=job.starting_offsets,
+        max_files_per_trigger=job.files_per_batch,
+    )
+    return decode_views(messages)
+
+
+def _run(stream: DataFrame, name: str, finish, job: StreamJob, output_mode: str = "complete") -> DataFrame:
+    base = (job.folder or run_folder(stream.sparkSession, name)).rstrip("/")
+    run = run_stream(
+        stream,
+        f"{base}/snapshots",
+        f"{base}/checkpoint",
+        finish,
+        output_mode=output_mode,
+        once=job.interval is None,
+        interval=job.interval or "0 seconds",
+        timeout=job.timeout,
+        console=job.console,
+    )
     return run.result()
 
 
@@ -181,64 +220,70 @@ def stream_zone_windows_from(
     return traffic_stats(timed, [window, F.col("zone")]), lambda b: first_windows(b, n)
 
 
-def stream_top_domains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def stream_top_domains(spark: SparkSession, data_dir: str, k: int = 10, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of the running top-k hosts with estimated unique visitors."""
-    state, finish = stream_top_domains_from(_stream_views(spark, data_dir), k)
-    return _run(state, "stream_top_domains", finish)
+    state, finish = stream_top_domains_from(_stream_views(spark, data_dir, job), k)
+    return _run(state, "stream_top_domains", finish, job)
 
 
-def stream_top_domains_exact(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def stream_top_domains_exact(spark: SparkSession, data_dir: str, k: int = 10, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of the running top-k hosts with exact unique visitors."""
-    state, finish = stream_top_domains_from(_stream_views(spark, data_dir), k, exact=True)
-    return _run(state, "stream_top_domains_exact", finish)
+    state, finish = stream_top_domains_from(_stream_views(spark, data_dir, job), k, exact=True)
+    return _run(state, "stream_top_domains_exact", finish, job)
 
 
-def stream_zone_windows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def stream_zone_windows(spark: SparkSession, data_dir: str, n: int = 20, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of the first n sliding-window zone rows, estimated visitors."""
-    state, finish = stream_zone_windows_from(_stream_views(spark, data_dir), n)
-    return _run(state, "stream_zone_windows", finish)
+    state, finish = stream_zone_windows_from(_stream_views(spark, data_dir, job), n)
+    return _run(state, "stream_zone_windows", finish, job)
 
 
-def stream_zone_windows_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_windows_full(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of every sliding-window zone row with exact visitors."""
-    state, finish = stream_zone_windows_from(_stream_views(spark, data_dir), None, exact=True)
-    return _run(state, "stream_zone_windows_full", finish)
+    state, finish = stream_zone_windows_from(_stream_views(spark, data_dir, job), None, exact=True)
+    return _run(state, "stream_zone_windows_full", finish, job)
 
 
-def stream_running_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_zone_totals(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of running views and exact visitors per zone."""
-    views = _stream_views(spark, data_dir)
+    views = _stream_views(spark, data_dir, job)
     pairs = visitor_pairs(views, [F.col("zone")])
-    return _run(pairs, "stream_running_zone_totals", lambda b: roll_up_pairs(b, ["zone"]).orderBy("zone"))
+    return _run(pairs, "stream_running_zone_totals", lambda b: roll_up_pairs(b, ["zone"]).orderBy("zone"), job)
 
 
-def zone_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_minute_traffic(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Views and exact visitors per zone in tumbling one-minute windows, from a stream."""
-    views = _stream_views(spark, data_dir).where(F.col("event_time").isNotNull())
+    views = _stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
     pairs = visitor_pairs(views, [F.window("event_time", "1 minute").start.alias("window_start"), F.col("zone")])
 
     def finish(batch: DataFrame) -> DataFrame:
         return roll_up_pairs(batch, ["window_start", "zone"]).orderBy("window_start", "zone")
 
-    return _run(pairs, "zone_minute_traffic", finish)
+    return _run(pairs, "zone_minute_traffic", finish, job)
 
 
 def stream_zone_windows_watermarked(
-    spark: SparkSession, data_dir: str, delay: str = "10 minutes", size: str = "2 seconds", slide: str = "1 second"
+    spark: SparkSession,
+    data_dir: str,
+    delay: str = "10 minutes",
+    size: str = "2 seconds",
+    slide: str = "1 second",
+    job: StreamJob = ONCE,
 ) -> DataFrame:
     """Sliding-window zone traffic with bounded state.
 
     An event-time watermark ``delay`` behind the latest event closes windows:
     a window is emitted once, when the watermark passes its end, and its state
     is dropped; messages older than the watermark are dropped. Windows still
-    open when the stream stops are not in the result.
+    open when the stream stops are not in the result. The watermark moves between
+    micro-batches, so a run of a single one drops nothing.
     """
-    views = _stream_views(spark, data_dir).where(F.col("event_time").isNotNull())
+    views = _stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
     windowed = views.withWatermark("event_time", delay).groupBy(
         F.window(F.col("event_time"), size, slide).alias("window"), F.col("zone")
     )
     state = windowed.agg(F.count(F.lit(1)).alias("view"), estimated_distinct("uid").alias("unique"))
-    return _run(state, "stream_zone_windows_watermarked", lambda b: b, output_mode="append")
+    return _run(state, "stream_zone_windows_watermarked", lambda b: b, job, output_mode="append")
 
 
 # ---------------------------------------------------------------- reference SQL

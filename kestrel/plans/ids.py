@@ -41,7 +41,7 @@ def shuffle_and_pack_ids(
     lines = packed_lines(pack_random_groups(_ids(spark, data_dir), seed, max_size=max_size))
     path = target or run_folder(spark, "packed_ids")
     write_lines(lines, path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 # ---------------------------------------------------------------- reference SQL

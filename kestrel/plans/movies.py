@@ -12,6 +12,7 @@ movie before any join, and genres are exploded only after it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from kestrel.operators.keyed import upsert_by_key
 from kestrel.operators.relational import count_rows, ranked_top_k, top_k_per_group
 from kestrel.session import run_folder
 from kestrel.sinks.files import write_side_output
-from kestrel.sinks.keyed import KeyedLayout, read_keyed, write_keyed
+from kestrel.sinks.keyed import KeyedLayout, current_version, read_keyed, write_keyed
 from kestrel.sources.csv_records import parse_csv_records
 from kestrel.sources.lines import read_lines, table_path
 
@@ -130,9 +131,21 @@ def by_genre_rating_rows(clean: DataFrame, means: DataFrame, current: DataFrame
 
 
 def store_keyed(df: DataFrame, path: str, layout: KeyedLayout, schema: str) -> DataFrame:
-    """Writes a keyed table and returns it read back with its schema."""
+    """Writes one version of a keyed table and returns it read back with its schema."""
     write_keyed(df, path, layout)
-    return read_keyed(df.sparkSession, path, schema)
+    return read_keyed(df.sparkSession, path, schema, layout.partition_by)
+
+
+def load_keyed(
+    spark: SparkSession, table: str, rows: Callable[[DataFrame | None], DataFrame], layout: KeyedLayout, schema: str
+) -> DataFrame:
+    """Merges rows into a keyed table and returns its new version.
+
+    ``rows`` gets the current version, or None if the table is new, and returns the merged rows.
+    """
+    version = current_version(spark, table)
+    now = read_keyed(spark, f"{table}/version={version}", schema, layout.partition_by) if version else None
+    return store_keyed(rows(now), f"{table}/version={version + 1}", layout, schema)
 
 
 # ---------------------------------------------------------------- queries on stored tables
@@ -204,30 +217,38 @@ def movie_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_movies_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stores the movies table keyed by (title, year, movieid), laid out by title."""
     path = target or run_folder(spark, "movies")
-    return store_keyed(movies_table_rows(_clean(spark, data_dir)), path, MOVIES_LAYOUT, MOVIES_SCHEMA).select(
-        "title", "year", "movieid", "genres"
-    )
+    clean = _clean(spark, data_dir)
+    stored = load_keyed(spark, path, lambda now: movies_table_rows(clean, now), MOVIES_LAYOUT, MOVIES_SCHEMA)
+    return stored.select("title", "year", "movieid", "genres")
 
 
 def build_movies_with_genre_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stores the movies table clustered by title, year descending, movieid, for genre-set lookups."""
     path = target or run_folder(spark, "movies_with_genre_index")
-    stored = store_keyed(movies_table_rows(_clean(spark, data_dir)), path, GENRE_INDEX_LAYOUT, MOVIES_SCHEMA)
+    clean = _clean(spark, data_dir)
+    stored = load_keyed(spark, path, lambda now: movies_table_rows(clean, now), GENRE_INDEX_LAYOUT, MOVIES_SCHEMA)
     return stored.select("title", "year", "movieid", "genres")
 
 
 def build_movies_by_genre(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stores one row per genre and movie, partitioned by genre, sorted by year descending."""
     path = target or run_folder(spark, "movies_by_genre")
-    stored = store_keyed(by_genre_rows(_clean(spark, data_dir)), path, BY_GENRE_LAYOUT, BY_GENRE_SCHEMA)
+    clean = _clean(spark, data_dir)
+    stored = load_keyed(spark, path, lambda now: by_genre_rows(clean, now), BY_GENRE_LAYOUT, BY_GENRE_SCHEMA)
     return stored.select("genre", "year", "movieid", "title")
 
 
 def build_movies_by_genre_rating(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stores one row per genre and rated movie with its mean rating."""
     path = target or run_folder(spark, "movies_by_genre_rating")
-    rows = by_genre_rating_rows(_clean(spark, data_dir), mean_ratings(_raw_ratings(spark, data_dir)))
-    stored = store_keyed(rows, path, BY_GENRE_RATING_LAYOUT, BY_GENRE_RATING_SCHEMA)
+    clean, means = _clean(spark, data_dir), mean_ratings(_raw_ratings(spark, data_dir))
+    stored = load_keyed(
+        spark,
+        path,
+        lambda now: by_genre_rating_rows(clean, means, now),
+        BY_GENRE_RATING_LAYOUT,
+        BY_GENRE_RATING_SCHEMA,
+    )
     return stored.select("genre", "year", "movieid", "rating", "title")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import (
-    conditional_counts,
     count_by,
     joined_counts,
     top_k,

@@ -1,8 +1,9 @@
 """Keyed tables: one row per primary key, laid out for key lookups and range scans.
 
-A load never overwrites the folder it reads from: the upsert of the incoming
-rows into the current table (``kestrel.operators.keyed.upsert_by_key``) is
-written to a new folder, so a failed load leaves the previous table intact.
+A table is a folder of versions. A load merges its rows into the current version
+(``kestrel.operators.keyed.upsert_by_key``) and writes the result as the next one, so it
+never overwrites what it reads, and a failed load leaves the current version intact.
+Older versions stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import default_parallelism
-
 
 @dataclass(frozen=True)
 class KeyedLayout:
@@ -33,7 +32,7 @@ class KeyedLayout:
         return [F.asc(c) if ascending else F.desc(c) for c, ascending in self.order]
 
 
-def write_keyed(df: DataFrame, path: str, layout: KeyedLayout, partitions: int | None = None) -> str:
+def write_keyed(df: DataFrame, path: str, layout: KeyedLayout) -> str:
     """Writes ``df`` as a keyed table at the new folder ``path`` and returns the path.
 
     Rows are range-partitioned on the partition column and the key, then sorted
@@ -41,9 +40,8 @@ def write_keyed(df: DataFrame, path: str, layout: KeyedLayout, partitions: int |
     statistics for pushed-down filters) and a hot partition value is spread
     over several tasks instead of one.
     """
-    n = partitions or default_parallelism(df.sparkSession)
     range_cols = ([layout.partition_by] if layout.partition_by else []) + list(layout.key)
-    laid_out = df.repartitionByRange(n, *[F.col(c) for c in range_cols])
+    laid_out = df.repartitionByRange(*[F.col(c) for c in range_cols])
     sort_cols = ([F.col(layout.partition_by)] if layout.partition_by else []) + layout.order_columns()
     if sort_cols:
         laid_out = laid_out.sortWithinPartitions(*sort_cols)
@@ -54,6 +52,20 @@ def write_keyed(df: DataFrame, path: str, layout: KeyedLayout, partitions: int |
     return path
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Reads a keyed table with its declared schema (partition values keep their types)."""
-    return spark.read.schema(schema).parquet(path)
+def read_keyed(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> DataFrame:
+    """Reads one version of a keyed table with its declared schema.
+
+    Folder names cannot hold an empty text, so in the partition column a missing value is one.
+    """
+    stored = spark.read.schema(schema).parquet(path)
+    if partition_by is None:
+        return stored
+    return stored.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
+
+
+def current_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest completely written version of a table; 0 if there is none."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [str(found.getPath().getParent().getName()) for found in files.globStatus(pattern) or []]
+    return max((int(name.removeprefix("version=")) for name in done), default=0)

@@ -9,5 +9,6 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\t")
     """Reads delimited text files without a header; fields map to ``schema`` by position.
 
     Missing fields are NULL and extra fields are ignored; no type is inferred.
+    Quotation marks are ordinary characters.
     """
-    return spark.read.options(sep=sep, header="false", mode="PERMISSIVE").schema(schema).csv(path)
+    return spark.read.options(sep=sep, quote="", header="false", mode="PERMISSIVE").schema(schema).csv(path)

@@ -10,24 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import default_parallelism
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str | None = None, balance: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """One row per line: column ``line``.
 
     ``fmt`` is 'parquet' (a one-column line table) or 'text'; by default it is
     taken from the path's suffix. Only the ``line`` column is read.
-
-    Parsing lines is CPU-bound, so with ``balance`` an input that the scan
-    splits into fewer tasks than the session's shuffle width (a small file,
-    or one Parquet row group) is spread round-robin over that width. Large
-    inputs already scan in many tasks and are left as they are.
     """
     if fmt is None:
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
@@ -37,12 +30,5 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None, balance:
         lines = spark.read.text(path).select(F.col("value").alias("line"))
     else:
         raise ValueError(f"unknown line format: {fmt}")
-    return spread(lines) if balance else lines
-
+    return lines
 
-def spread(df: DataFrame, width: int | None = None) -> DataFrame:
-    """Round-robin repartitions ``df`` when it has fewer partitions than ``width``."""
-    width = width or default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() < width:
-        return df.repartition(width)
-    return df

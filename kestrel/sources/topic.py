@@ -24,7 +24,6 @@ def read_topic_batch(spark: SparkSession, path: str) -> DataFrame:
 def read_topic(
     spark: SparkSession,
     folder: str | None = None,
-    file_glob: str | None = None,
     brokers: str | None = None,
     topic: str = "page_views",
     starting_offsets: str = "earliest",
@@ -35,8 +34,8 @@ def read_topic(
 
     With ``brokers`` the Kafka source is used (its connector must be on the
     classpath). Otherwise ``folder`` holds a replay of the topic as Parquet
-    files, read as a file stream in order of modification time; ``file_glob``
-    narrows it to matching file names.
+    files, or is a pattern that matches such a file or folder; it is read as a file
+    stream in order of modification time.
     """
     if brokers:
         reader = (
@@ -51,8 +50,6 @@ def read_topic(
     if folder is None:
         raise ValueError("give either brokers or a replay folder")
     reader = spark.readStream.schema(VIEW_MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (options or {}).items():

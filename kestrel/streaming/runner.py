@@ -18,6 +18,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,10 @@ class SnapshotRun:
     def epochs(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.sink)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing was emitted yet
+                return None
+            raise
 
     def result(self) -> DataFrame:
         """The latest snapshot (complete mode) or everything emitted so far (append mode)."""
@@ -83,7 +86,8 @@ def run_stream(
         snapshot.write.mode("overwrite").parquet(f"{run.sink}/epoch={epoch}")
         run.last_epoch = epoch
         if console:
-            spark.read.parquet(f"{run.sink}/epoch={epoch}").show(n=1000, truncate=False)
+            written = spark.read.parquet(f"{run.sink}/epoch={epoch}")
+            written.show(n=written.count(), truncate=False)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)

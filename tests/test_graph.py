@@ -3,7 +3,6 @@
 import random
 from collections import deque
 
-from kestrel.operators.graph import breadth_first
 from kestrel.plans import graph as g
 
 EDGES = [("34", "1"), ("34", "2"), ("1", "12"), ("2", "12"), ("12", "34"), ("12", "5"), ("7", "8"), ("1", "1"), ("34", "1")]
@@ -49,16 +48,6 @@ def test_distances_match_python_search(spark):
     assert got == python_bfs(pairs, "0")
 
 
-def test_broadcast_and_shuffle_frontiers_agree(spark):
-    rng = random.Random(11)
-    nodes = [str(i) for i in range(40)]
-    pairs = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(120)]
-    e = edges_df(spark, pairs)
-    small = breadth_first(e, "0", broadcast_rows=0).distances()
-    big = breadth_first(e, "0").distances()
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
-
-
 def test_degrees(spark):
     rows = {r.vertex: (r.out_degree, r.in_degree) for r in g.degree_table(edges_df(spark, EDGES)).collect()}
     assert rows["34"] == (2, 1)

@@ -105,6 +105,6 @@ def test_by_genre_table_is_partitioned_and_pruned(spark, raw, tmp_path):
     path = str(tmp_path / "g")
     stored = m.store_keyed(m.by_genre_rows(m.clean_movie_rows(raw)), path, m.BY_GENRE_LAYOUT, m.BY_GENRE_SCHEMA)
     plan = m.count_genre_years(stored, "Horror", 1980, 1990)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(genre" in plan
+    assert "PartitionFilters: [(coalesce(genre" in plan
     assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,1980), LessThanOrEqual(year,1990)]" in plan
     assert read_keyed(spark, path, m.BY_GENRE_SCHEMA).count() == stored.count()

@@ -55,7 +55,7 @@ def test_visitor_join_is_pre_aggregated(spark, sf001):
 def test_stored_genre_table_prunes_and_pushes(spark, sf001):
     stored = movies.build_movies_by_genre(spark, sf001)
     plan = executed(movies.count_genre_years(stored, "Horror", 1980, 1990))
-    assert "PartitionFilters: [isnotnull(genre" in plan
+    assert "PartitionFilters: [(coalesce(genre" in plan
     assert "GreaterThanOrEqual(year,1980)" in plan
 
 

@@ -121,14 +121,3 @@ def test_ids_and_edges(spark):
     assert [r.id for r in ids.collect()] == ["a", "b", "b", "C", "d e"]
     edges = parse_edges(lines_df(spark, ["1\t2", "3", "", "4\t5\t6", " 7\t8 "]))
     assert [tuple(r) for r in edges.collect()] == [("1", "2"), ("3", None), ("4", "5"), (" 7", "8 ")]
-
-
-def test_spread_keeps_rows(spark, sf001):
-    from kestrel.sources.lines import read_lines, table_path
-
-    path = table_path(sf001, "access_lines")
-    spread = read_lines(spark, path)
-    plain = read_lines(spark, path, balance=False)
-    assert spread.rdd.getNumPartitions() >= 8
-    assert sorted(r.line for r in spread.collect()) == sorted(r.line for r in plain.collect())
-    assert spread.select(F.count(F.lit(1))).first()[0] == plain.count()
