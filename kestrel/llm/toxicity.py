@@ -29,7 +29,6 @@ PASSAGE_BYTES = 16
 PIECE_BYTES = 1 << 20
 #: Evidence is tallied in steps of this size when the score is fitted.
 STEP = 0.02
-_SEQUENCES = 1 << (CONTEXT_BITS + 8)
 _PLAIN = bytes(
     32 if c in (9, 10, 11, 12, 13, 32) else c + 32 if 65 <= c <= 90 else c for c in range(256)
 )
@@ -51,20 +50,21 @@ def count_sequences(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
     """How often each sequence occurs in toxic and in ordinary texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, _SEQUENCES), np.int64)
         for batch in batches:
+            keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for value, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 data = value.as_buffer()
-                for start in range(0, max(data.size, 1), PIECE_BYTES):
+                for start in range(0, data.size, PIECE_BYTES):
                     piece = data.slice(start, min(PIECE_BYTES, data.size - start)).to_pybytes()
-                    keys, counts = np.unique(sequences(piece), return_counts=True)
-                    totals[int(label), keys] += counts
-        seen = np.flatnonzero(totals.any(0))
-        for start in range(0, len(seen), 1 << 16):
-            keys = seen[start : start + (1 << 16)]
+                    found, times = np.unique(sequences(piece), return_counts=True)
+                    keys.append(found.astype(np.int64) * 2 + label)
+                    counts.append(times)
+            merged, at = np.unique(np.concatenate(keys), return_inverse=True)
+            totals = np.bincount(at, np.concatenate(counts), len(merged)).astype(np.int64)
+            marked = merged % 2
             yield pa.record_batch(
-                [pa.array(keys, pa.int64()), *(pa.array(totals[c, keys]) for c in (1, 0))],
-                names=["sequence", "toxic", "ordinary"],
+                [pa.array(merged // 2), pa.array(totals * marked), pa.array(totals * (1 - marked))],
+                ["sequence", "toxic", "ordinary"],
             )
 
     return (
