@@ -10,7 +10,7 @@ from kestrel.functions.text import (
     strip_whitespace,
     title_year,
 )
-from kestrel.functions.time import epoch_seconds_to_timestamp, local_time
+from kestrel.functions.time import epoch_seconds_to_timestamp, local_hour
 from kestrel.functions.url import label_zone, url_host
 from kestrel.functions.hashing import seeded_hash
 
@@ -21,7 +21,7 @@ __all__ = [
     "field",
     "label_zone",
     "lenient_int",
-    "local_time",
+    "local_hour",
     "numeric_double",
     "parse_tags",
     "seeded_hash",

@@ -22,15 +22,15 @@ def strip_whitespace(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def decimal_int(c) -> Column:
-    """A 32-bit integer when the text is exactly a signed decimal integer in range, else NULL."""
+def decimal_int(c, dtype: str = "int") -> Column:
+    """An integer when the text is exactly a signed decimal integer in the type's range, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_DECIMAL_INT), c.try_cast("int"))
+    return F.when(c.rlike(_DECIMAL_INT), c.try_cast(dtype))
 
 
-def lenient_int(c) -> Column:
-    """A 32-bit integer from text with surrounding white space ignored, else NULL."""
-    return decimal_int(strip_whitespace(c))
+def lenient_int(c, dtype: str = "int") -> Column:
+    """An integer from text with surrounding white space ignored, else NULL."""
+    return decimal_int(strip_whitespace(c), dtype)
 
 
 def numeric_double(c) -> Column:

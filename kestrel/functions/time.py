@@ -21,7 +21,12 @@ def epoch_seconds_to_timestamp(c) -> Column:
     return F.when(c.rlike(_EPOCH) & (seconds <= F.lit(_MAX_SECONDS)), F.timestamp_seconds(seconds))
 
 
-def local_time(c, tz: str = "Europe/Moscow") -> Column:
-    """Shows a UTC instant as wall-clock time in ``tz`` (for display only)."""
+def local_hour(c, zone: str = "Europe/Moscow") -> Column:
+    """The hour of an instant on the clock of ``zone``, as text 'yyyy-MM-dd HH'.
+
+    The instant is taken as seconds since 1970, so the session's time zone plays no part.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.from_utc_timestamp(c, tz)
+    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.unix_seconds(c) * F.expr("interval '1' second")
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.substring_index(wall.cast("string"), ":", 1)

@@ -32,29 +32,28 @@ from kestrel.streaming.runner import run_stream
 log = logging.getLogger(__name__)
 
 VIEW_FIELDS = ("ts", "uid", "url", "title", "ua")
+MESSAGE_KEY = ("partition", "offset")
 
 
 # ---------------------------------------------------------------- decoding
 
 
-def _fields(messages: DataFrame) -> DataFrame:
+def _fields(messages: DataFrame, carry: Sequence[str]) -> DataFrame:
     parts = F.split(F.col("value").cast("string"), "\t")
     return messages.select(
-        "partition",
-        "offset",
+        *carry,
         F.col("value").isNull().alias("_no_value"),
         F.size(parts).alias("_n_fields"),
         *[field(parts, i).alias(name) for i, name in enumerate(VIEW_FIELDS)],
     )
 
 
-def decode_views(messages: DataFrame) -> DataFrame:
-    """(partition, offset, ts, uid, url, title, ua, event_time, domain, zone) per message."""
-    f = _fields(messages)
+def decode_views(messages: DataFrame, carry: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+    """(ts, uid, url, title, ua, event_time, domain, zone) per message, after the columns to carry over."""
+    f = _fields(messages, carry)
     domain = url_host(F.col("url"))
     return f.select(
-        "partition",
-        "offset",
+        *carry,
         *VIEW_FIELDS,
         epoch_seconds_to_timestamp(F.col("ts")).alias("event_time"),
         domain.alias("domain"),
@@ -62,16 +61,26 @@ def decode_views(messages: DataFrame) -> DataFrame:
     )
 
 
-def bad_messages(messages: DataFrame) -> DataFrame:
-    """(partition, offset, reason) for messages without a value, fields, a usable time or URL."""
-    f = _fields(messages)
-    reason = (
+def message_fault() -> Column:
+    """Why a message cannot be used (no value, fields, usable time or URL), NULL for good ones."""
+    return (
         F.when(F.col("_no_value"), F.lit("no value"))
         .when(F.col("_n_fields") < 5, F.lit("short"))
         .when(epoch_seconds_to_timestamp(F.col("ts")).isNull(), F.lit("bad time"))
         .when(url_host(F.col("url")).isNull(), F.lit("bad url"))
     )
-    return f.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def bad_messages(messages: DataFrame) -> DataFrame:
+    """(partition, offset, reason) of the messages that cannot be used."""
+    faults = _fields(messages, MESSAGE_KEY).select(*MESSAGE_KEY, message_fault().alias("reason"))
+    return faults.where(F.col("reason").isNotNull())
+
+
+def good_messages(messages: DataFrame) -> DataFrame:
+    """The messages that can be used, unchanged."""
+    faults = _fields(messages, messages.columns).withColumn("_fault", message_fault())
+    return faults.where(F.col("_fault").isNull()).select(messages.columns)
 
 
 # ---------------------------------------------------------------- traffic measures
@@ -172,9 +181,10 @@ class StreamJob:
 ONCE = StreamJob()
 
 
-def _stream_views(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+def stream_messages(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    """The topic as a stream, from the job's brokers or the stored topic."""
     # as a pattern, the path may be one file or a folder of files
-    messages = read_topic(
+    return read_topic(
         spark,
         folder=f"{data_dir.rstrip('/')}/{{view_messages.parquet}}",
         brokers=job.brokers,
@@ -182,7 +192,10 @@ def _stream_views(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFra
         starting_offsets=job.starting_offsets,
         max_files_per_trigger=job.files_per_batch,
     )
-    return decode_views(messages)
+
+
+def _stream_views(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    return decode_views(stream_messages(spark, data_dir, job))
 
 
 def _run(stream: DataFrame, name: str, finish, job: StreamJob, output_mode: str = "complete") -> DataFrame:

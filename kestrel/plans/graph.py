@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import breadth_first
+from kestrel.operators.links import rank_by_links, suggest_by_common_links
 from kestrel.sources.edges import parse_edges
 from kestrel.sources.lines import read_lines, table_path
 
@@ -83,6 +84,16 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return degree_table(_edges(spark, data_dir))
 
 
+def rank_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every vertex, by the importance of those that link to it."""
+    return rank_by_links(_edges(spark, data_dir))
+
+
+def suggest_links(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k vertices that most of a vertex's link targets link to, and it does not."""
+    return suggest_by_common_links(_edges(spark, data_dir), k)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw ``link_lines`` view. Distances come from a
 # recursive walk bounded by the number of vertices, then the least per vertex.
@@ -121,3 +132,15 @@ SELECT coalesce(o.vertex, i.vertex) AS vertex, coalesce(out_degree, 0)::BIGINT A
        coalesce(in_degree, 0)::BIGINT AS in_degree
 FROM o FULL OUTER JOIN i ON o.vertex = i.vertex
 """
+
+SUGGEST_LINKS_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src <> dst),
+c AS (
+  SELECT a.src AS vertex, b.dst AS suggested, count(*) AS common FROM e a JOIN e b ON a.dst = b.src
+  WHERE a.src <> b.dst GROUP BY 1, 2
+), r AS (
+  SELECT vertex, row_number() OVER (PARTITION BY vertex ORDER BY common DESC, suggested)::INTEGER AS rank, suggested, common
+  FROM c ANTI JOIN e ON e.src = c.vertex AND e.dst = c.suggested
+)
+SELECT vertex, rank, suggested, common FROM r WHERE rank <= 10
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import lenient_int, numeric_double, title_year
 from kestrel.operators.keyed import upsert_by_key
 from kestrel.operators.relational import count_rows, ranked_top_k, top_k_per_group
-from kestrel.session import run_folder
+from kestrel.session import run_folder, stored
 from kestrel.sinks.files import write_side_output
 from kestrel.sinks.keyed import KeyedLayout, current_version, read_keyed, write_keyed
 from kestrel.sources.csv_records import parse_csv_records
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 MOVIE_HEADER = ("movieId", "title", "genres")
 RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 NO_GENRES = "(no genres listed)"
+#: Start of 2015 (UTC) in epoch seconds.
+NEW_RATINGS_SINCE = 1420070400
 
 MOVIES_SCHEMA = "title string, year int, movieid int, genres array<string>"
 BY_GENRE_SCHEMA = "year int, movieid int, title string, genre string"
@@ -101,6 +103,27 @@ def mean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def means_before_and_now(ratings: DataFrame, since: int) -> DataFrame:
+    """(movieid, before, now, rated_again): mean rating by rows older than ``since``, and by all rows.
+
+    A row is older unless its timestamp is a whole number of at least ``since``.
+    """
+    typed = ratings.select(
+        lenient_int("movieId").alias("_id"),
+        numeric_double("rating").alias("r"),
+        F.coalesce(lenient_int("timestamp", "bigint") >= since, F.lit(False)).alias("new"),
+    ).withColumnRenamed("_id", "movieid")
+    return (
+        typed.where(F.col("movieid").isNotNull())
+        .groupBy("movieid")
+        .agg(
+            F.avg(F.when(~F.col("new"), F.col("r"))).alias("before"),
+            F.avg("r").alias("now"),
+            F.max("new").alias("rated_again"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- keyed tables
 
 
@@ -252,6 +275,36 @@ def build_movies_by_genre_rating(spark: SparkSession, data_dir: str, target: str
     return stored.select("genre", "year", "movieid", "rating", "title")
 
 
+def refresh_movies_by_genre_rating(
+    spark: SparkSession, data_dir: str, since: int = NEW_RATINGS_SINCE, target: str | None = None
+) -> DataFrame:
+    """Loads the means of the older ratings, then the new means of the movies rated since.
+
+    Returns the table after the second load, with each row's rating after the first one, or
+    NULL if the first one did not store it.
+    """
+    path = target or run_folder(spark, "refreshed_movies_by_genre_rating")
+    clean = _clean(spark, data_dir)
+    means = stored(means_before_and_now(_raw_ratings(spark, data_dir), since), "refreshed_means")
+    loads = [
+        means.select("movieid", F.col("before").alias("rating")),
+        means.where("rated_again").select("movieid", F.col("now").alias("rating")),
+    ]
+    first, second = (
+        load_keyed(
+            spark,
+            path,
+            lambda now, load=load: by_genre_rating_rows(clean, load, now),
+            BY_GENRE_RATING_LAYOUT,
+            BY_GENRE_RATING_SCHEMA,
+        )
+        for load in loads
+    )
+    key = list(BY_GENRE_RATING_LAYOUT.key)
+    old = first.select(*key, F.col("rating").alias("old_rating"))
+    return second.join(old, key, "left").select(*key, "old_rating", "rating")
+
+
 def movie_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the movies table, then counts its rows."""
     return count_rows(build_movies_table(spark, data_dir))
@@ -367,16 +420,19 @@ SELECT movieid, title, year, genres FROM typed
 WHERE movieid IS NOT NULL AND title IS NOT NULL AND year IS NOT NULL AND genres IS NOT NULL
 """
 
+TYPED_RATINGS_SQL = f"""
+SELECT "userId" AS userid,
+  CASE WHEN regexp_full_match(trim("movieId", {_WS}), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim("movieId", {_WS}) AS INTEGER) END AS movieid,
+  CASE WHEN regexp_full_match(trim(rating, {_WS}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(trim(rating, {_WS}) AS DOUBLE) END AS r,
+  CASE WHEN regexp_full_match(trim(timestamp, {_WS}), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(timestamp, {_WS}) AS BIGINT) END AS rated_at
+FROM ({RATINGS_CSV_SQL})
+"""
+
 MOVIE_MEAN_RATINGS_SQL = f"""
-WITH raw AS ({RATINGS_CSV_SQL}),
-typed AS (
-  SELECT
-    CASE WHEN regexp_full_match(trim("movieId", {_WS}), '[+-]?[0-9]+')
-         THEN TRY_CAST(trim("movieId", {_WS}) AS INTEGER) END AS movieid,
-    CASE WHEN regexp_full_match(trim(rating, {_WS}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(trim(rating, {_WS}) AS DOUBLE) END AS r
-  FROM raw
-)
+WITH typed AS ({TYPED_RATINGS_SQL})
 SELECT movieid, avg(r) AS rating, count(r)::BIGINT AS ratings FROM typed WHERE movieid IS NOT NULL GROUP BY movieid
 """
 
@@ -485,3 +541,12 @@ WHERE NOT coalesce(
   AND TRY_CAST(NULLIF(regexp_extract(trim(title, ' '), '(?s).*\\(([0-9]+)\\)', 1), '') AS INTEGER) IS NOT NULL,
   false)
 """
+
+REFRESHED_RATINGS_SQL = f"""
+WITH t AS ({MOVIES_BY_GENRE_RATING_SQL}),
+old AS (
+  SELECT movieid, CAST(avg(r) AS FLOAT) AS rating FROM ({TYPED_RATINGS_SQL})
+  WHERE NOT coalesce(rated_at >= 1420070400, false) GROUP BY movieid
+)
+SELECT t.genre, t.year, t.movieid, old.rating AS old_rating, t.rating FROM t LEFT JOIN old ON old.movieid = t.movieid
+"""

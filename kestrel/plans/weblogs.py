@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import (
@@ -117,6 +117,20 @@ def estimate_unique_ips_per_day(logs: DataFrame) -> DataFrame:
     return stats.select("date", F.col("view").alias("requests"), F.col("unique").alias("unique_ips"))
 
 
+def count_returning_visitors(logs: DataFrame) -> DataFrame:
+    """(first_date, days_later, visitors): addresses by first day, and by days until they come back.
+
+    Rows without an address or a real calendar day are left out. The log is reduced to one row
+    per address and day before the first day is looked up.
+    """
+    day = F.try_to_date("date", "yyyyMMdd")
+    days = logs.select("ip", day.alias("day")).where(F.col("ip").isNotNull() & F.col("day").isNotNull()).distinct()
+    since = days.withColumn("first", F.min("day").over(Window.partitionBy("ip")))
+    return since.groupBy(
+        F.date_format("first", "yyyyMMdd").alias("first_date"), F.date_diff("day", "first").alias("days_later")
+    ).agg(F.count("*").alias("visitors"))
+
+
 def find_duplicate_user_ips(users: DataFrame) -> DataFrame:
     """Addresses on two or more visitor rows, with their distinct browsers and sexes."""
     return (
@@ -187,6 +201,11 @@ def hits_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_hits_by_region(_access_log(spark, data_dir), _ip_regions(spark, data_dir))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors first seen on a day come back each number of days later."""
+    return count_returning_visitors(_access_log(spark, data_dir))
+
+
 def requests_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests on every day, the NULL day of unparsed lines included."""
     return count_requests_per_day(_access_log(spark, data_dir))
@@ -339,3 +358,10 @@ DAILY_LOGS_SQL = f"""
 WITH logs AS ({ACCESS_LOG_SQL})
 SELECT ip, request, page_size, http_status, user_agent, date FROM logs
 """
+
+VISITOR_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT ip, try_strptime(date, '%Y%m%d')::DATE AS day FROM ({ACCESS_LOG_SQL}) WHERE ip IS NOT NULL),
+f AS (SELECT ip, day, min(day) OVER (PARTITION BY ip) AS first FROM d WHERE day IS NOT NULL)
+SELECT strftime(first, '%Y%m%d') AS first_date, (day - first)::INTEGER AS days_later, count(*)::BIGINT AS visitors
+FROM f GROUP BY 1, 2
+"""
