@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.session import run_folder
+from kestrel.session import stored
+
+__all__ = ["file_system", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,16 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, written once to the shared folder and read back.
-
-    Cuts the plan, survives lost executors and spares later steps the recomputation.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a folder or file, and the path inside it."""
     for scheme in ("s3a://", "s3n://"):
