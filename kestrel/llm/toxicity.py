@@ -1,10 +1,12 @@
 """Score texts for toxicity with class-conditional Kneser-Ney models.
 
-Two models of four-byte sequences, one of toxic and one of ordinary labelled texts, back
-off to one shared lower-order model of both, so sequences too rare to tell the classes
-apart count alike in both. A text's evidence is the highest length-normalised difference
-of the two log-likelihoods over any short passage, because a few words make a long text
-toxic. Labelled texts held back from the counts turn the evidence into a score.
+One model of words for toxic and one for ordinary labelled texts. A word too rare to tell
+the classes apart backs off to its spelling: sequences of four bytes, which back off to
+counts that both classes share. The spelling finds variants of known insults, the words
+those that are spelled like any other word of their language. A text's evidence is the
+length-normalised difference of the two log-likelihoods over its most telling words,
+because a few words make a long text toxic. Labelled texts held back from the counts turn
+the evidence into a score.
 """
 
 from __future__ import annotations
@@ -16,27 +18,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.hashing import word_hashes
 from kestrel.llm.storage import read_table
 
 #: Bytes of a sequence; the model predicts the last from those before it.
 ORDER = 4
 #: Contexts are hashed to this many bits, so a model has at most 2^24 sequences.
 CONTEXT_BITS = 16
+#: Words are hashed to this many bits, so a model has at most 2^22 words.
+WORD_BITS = 22
+#: Ids of words start after those of sequences.
+FIRST_WORD = 1 << CONTEXT_BITS + 8
 DISCOUNT = 0.75
-#: Bytes of a passage, about two or three words.
-PASSAGE_BYTES = 16
-#: Long texts are scored in overlapping pieces.
+#: Share of its spelling's evidence that a word takes over, as its bytes depend on each other.
+SPELLING_SHARE = 0.25
+MOST_SPELLING = 20
+#: Distinct words of a text that its evidence is the mean of.
+TELLING_WORDS = 2
+#: Long texts are handled in pieces of about this size, cut between words.
 PIECE_BYTES = 1 << 20
 #: Evidence is tallied in steps of this size when the score is fitted.
 STEP = 0.02
+#: Letters in lower case, digits and bytes outside ASCII; all else separates words.
 _PLAIN = bytes(
-    32 if c in (9, 10, 11, 12, 13, 32) else c + 32 if 65 <= c <= 90 else c for c in range(256)
+    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
+    for c in range(256)
 )
 
 
-def sequences(text: bytes) -> np.ndarray:
+def plain_pieces(text: bytes) -> Iterator[bytes]:
+    """The words of a text in lower case with single bytes between them, in pieces."""
+    text, start = text.translate(_PLAIN), 0
+    while len(text) - start > 2 * PIECE_BYTES:
+        cut = text.find(b" ", start + PIECE_BYTES, start + 2 * PIECE_BYTES)
+        end = cut if cut >= 0 else start + 2 * PIECE_BYTES
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def sequences(piece: bytes) -> np.ndarray:
     """The sequence ending at each byte: hashed context, then the byte itself."""
-    codes = np.frombuffer(text.translate(_PLAIN), np.uint8).astype(np.uint32)
+    codes = np.frombuffer(piece, np.uint8).astype(np.uint32)
     codes = np.concatenate([np.full(ORDER - 1, 32, np.uint32), codes])
     size = len(codes) - ORDER + 1
     context = np.zeros(size, np.uint32)
@@ -46,40 +69,47 @@ def sequences(text: bytes) -> np.ndarray:
     return context << np.uint32(8) | codes[ORDER - 1 :]
 
 
-def count_sequences(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """How often each sequence occurs in toxic and in ordinary texts."""
+def words(piece: bytes) -> np.ndarray:
+    """The hashed words of a piece, in order."""
+    return (word_hashes(piece) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def count_labelled(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
+    """How often each sequence occurs in toxic and in ordinary texts, and how many hold each word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for value, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                data = value.as_buffer()
-                for start in range(0, data.size, PIECE_BYTES):
-                    piece = data.slice(start, min(PIECE_BYTES, data.size - start)).to_pybytes()
+                held = []
+                for piece in plain_pieces(value.as_buffer().to_pybytes()):
                     found, times = np.unique(sequences(piece), return_counts=True)
                     keys.append(found.astype(np.int64) * 2 + label)
                     counts.append(times)
+                    held.append(np.unique(words(piece)))
+                once = np.unique(np.concatenate(held))
+                keys.append((once + FIRST_WORD) * 2 + label)
+                counts.append(np.ones(len(once), np.int64))
             merged, at = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.bincount(at, np.concatenate(counts), len(merged)).astype(np.int64)
             marked = merged % 2
             yield pa.record_batch(
                 [pa.array(merged // 2), pa.array(totals * marked), pa.array(totals * (1 - marked))],
-                ["sequence", "toxic", "ordinary"],
+                ["id", "toxic", "ordinary"],
             )
 
     return (
         labelled.select(text, F.col(toxic).cast("int"))
-        .mapInArrow(count, "sequence bigint, toxic bigint, ordinary bigint")
-        .groupBy("sequence")
+        .mapInArrow(count, "id bigint, toxic bigint, ordinary bigint")
+        .groupBy("id")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
 
 
-class ToxicityModel:
-    """Per sequence the log of how much likelier it is in toxic text, and the score's fit."""
+class Spelling:
+    """Per sequence the log of how much likelier it is in toxic text."""
 
-    def __init__(self, keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
-        counts = np.stack([toxic, ordinary]).astype(float)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
         contexts, at = np.unique(keys >> 8, return_inverse=True)
         totals = np.stack([np.bincount(at, c, len(contexts)) for c in counts])
         kinds = np.stack([np.bincount(at, c > 0, len(contexts)) for c in counts])
@@ -93,7 +123,6 @@ class ToxicityModel:
         self.weights = np.log(likelihood[0] / likelihood[1]).astype(np.float32)
         self.contexts = contexts.astype(np.uint32)
         self.unseen = np.log(backoff[0] / backoff[1]).astype(np.float32)
-        self.limit, self.spread = np.inf, 1.0
 
     def table(self) -> np.ndarray:
         """Weights of all possible sequences, those never seen included."""
@@ -102,6 +131,31 @@ class ToxicityModel:
         table.reshape(-1)[self.keys] = self.weights
         return table.reshape(-1)
 
+
+class ToxicityModel:
+    """Likelihoods of words in toxic and in ordinary texts, their spelling, and the score's fit."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
+        """``ids`` ascend; the counts belong to them."""
+        counts = np.stack([toxic, ordinary]).astype(float)
+        first = int(np.searchsorted(ids, FIRST_WORD))
+        self.spelling = Spelling(ids[:first], counts[:, :first])
+        counts = counts[:, first:]
+        totals = np.maximum(counts.sum(1), 1)
+        self.keys = (ids[first:] - FIRST_WORD).astype(np.uint32)
+        # all likelihoods are multiples of that of a word about which nothing is known
+        size = max(len(self.keys), 1)
+        found = np.maximum(counts - DISCOUNT, 0) / totals[:, None] * size
+        self.found = found.astype(np.float32)
+        self.backoff = np.maximum(DISCOUNT * (counts > 0).sum(1), DISCOUNT) / totals
+        self.limit, self.spread = np.inf, 1.0
+
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of all sequences, and what the counts say of all words in either class."""
+        found = np.zeros((2, 1 << WORD_BITS), np.float32)
+        found[:, self.keys] = self.found
+        return self.spelling.table(), found
+
     def fit_score(self, evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> None:
         """Put score 0.5 where the tallied texts held back are told apart with fewest errors.
 
@@ -117,18 +171,32 @@ class ToxicityModel:
         self.spread = 0.25
 
 
-def text_evidence(table: np.ndarray, text: bytes) -> float:
-    """The highest mean weight of any passage of ``text``; of all of it, if it is shorter."""
-    best = -np.inf
-    for start in range(0, max(len(text), 1), PIECE_BYTES):
-        piece = text[max(start - PASSAGE_BYTES - ORDER, 0) : start + PIECE_BYTES]
-        weights = table[sequences(piece)]
-        if len(weights) == 0:
-            return 0.0
-        sums = np.concatenate([[0.0], np.cumsum(weights, dtype=np.float64)])
-        size = min(PASSAGE_BYTES, len(weights))
-        best = max(best, float((sums[size:] - sums[:-size]).max()) / size)
-    return best
+def word_weights(piece: bytes, spelling: np.ndarray, found: np.ndarray, backoff: np.ndarray):
+    """The hashed words of a piece, and the log of how much likelier each is in toxic text."""
+    visible = np.frombuffer(piece, np.uint8) != 32
+    edges = np.flatnonzero(np.diff(visible, prepend=False, append=False))
+    sums = np.concatenate([[0.0], np.cumsum(spelling[sequences(piece)], dtype=np.float64)])
+    spelled = np.clip(sums[edges[1::2]] - sums[edges[::2]], -MOST_SPELLING, MOST_SPELLING)
+    lean = np.exp(SPELLING_SHARE * spelled)
+    hashed = words(piece)
+    toxic = found[0, hashed] + backoff[0] * lean
+    return hashed, np.log(toxic / (found[1, hashed] + backoff[1] / lean))
+
+
+def text_evidence(text: bytes, spelling: np.ndarray, found: np.ndarray, backoff: np.ndarray) -> float:
+    """The mean weight of the most telling distinct words of ``text``; 0 without words."""
+    telling: dict[int, float] = {}
+    for piece in plain_pieces(text):
+        hashed, weights = word_weights(piece, spelling, found, backoff)
+        for _ in range(TELLING_WORDS):
+            if not len(weights):
+                break
+            top = int(weights.argmax())
+            word = int(hashed[top])
+            telling[word] = max(float(weights[top]), telling.get(word, -np.inf))
+            others = hashed != word
+            hashed, weights = hashed[others], weights[others]
+    return sum(sorted(telling.values())[-TELLING_WORDS:]) / TELLING_WORDS
 
 
 def evidence(text: F.Column, model) -> F.Column:
@@ -136,11 +204,11 @@ def evidence(text: F.Column, model) -> F.Column:
 
     @F.arrow_udf("double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = model.value.table()
+        spelling, found = model.value.tables()
+        backoff = model.value.backoff
         for batch in batches:
-            yield pa.array(
-                [text_evidence(table, x.as_buffer().to_pybytes()) for x in batch], pa.float64()
-            )
+            texts = (x.as_buffer().to_pybytes() for x in batch)
+            yield pa.array([text_evidence(x, spelling, found, backoff) for x in texts], pa.float64())
 
     return measure(F.coalesce(text, F.lit("")))
 
@@ -154,19 +222,20 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | No
     """A model of all labelled documents outside part 0; None unless both classes occur.
 
     Part 1 fits the score, parts 2 to 4 the counts. Documents without a text or a label of 0
-    or 1 are left out. The driver receives sequence counts (2^24 rows at the very most) and
-    a tally of evidence, never texts. Labels grow with the documents, so they are never
-    broadcast, and only what the fit needs of a document is shuffled to them.
+    or 1 are left out. The driver receives counts of hashed sequences and words (2^24 and
+    2^22 rows at the very most) and a tally of evidence, never texts. Labels grow with the
+    documents, so they are never broadcast, and only what the fit needs of a document is
+    shuffled to them.
     """
     fold = label_fold(F.col("doc_id"))
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     marks = marks.hint("merge")
-    counts = count_sequences(texts.where(fold > 1).join(marks, "doc_id"), "text", "toxic")
-    counts = counts.toPandas().sort_values("sequence")
+    counts = count_labelled(texts.where(fold > 1).join(marks, "doc_id"), "text", "toxic")
+    counts = counts.toPandas().sort_values("id")
     if not (counts["toxic"].any() and counts["ordinary"].any()):
         return None
-    model = ToxicityModel(*(counts[c].to_numpy() for c in ("sequence", "toxic", "ordinary")))
+    model = ToxicityModel(*(counts[c].to_numpy() for c in ("id", "toxic", "ordinary")))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     step = F.round(evidence(F.col("text"), shared) / STEP).alias("step")
     tally = (

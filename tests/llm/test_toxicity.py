@@ -4,7 +4,16 @@ import random
 
 from pyspark.sql import functions as F
 
-from kestrel.llm.toxicity import PIECE_BYTES, fit_on_labels, label_fold, sequences, text_evidence, toxicity_score
+from kestrel.llm.toxicity import (
+    PIECE_BYTES,
+    fit_on_labels,
+    label_fold,
+    plain_pieces,
+    sequences,
+    text_evidence,
+    toxicity_score,
+    words,
+)
 
 SYLLABLES = ["an", "the", "ou", "re", "in", "st", "ea", "or", "ti", "ly"]
 
@@ -36,12 +45,12 @@ def test_held_out_accuracy(spark):
     blank = spark.createDataFrame([(None,), ("",), ("a",)], "text string")
     assert all(0 <= r[0] < 0.5 for r in blank.select(toxicity_score(F.col("text"), model, spark)).collect())
     # an insult counts wherever it stands in a very long text
-    table = model.table()
+    learned = (*model.tables(), model.backoff)
     ordinary = " ".join(t for _, t, y in rows if not y).encode() * 3
     assert len(ordinary) > PIECE_BYTES
     for at in (0, PIECE_BYTES - 8, PIECE_BYTES, len(ordinary)):
         text = ordinary[:at] + b" grumkan zovvlere " + ordinary[at:]
-        assert text_evidence(table, text) > model.limit > text_evidence(table, ordinary)
+        assert text_evidence(text, *learned) > model.limit > text_evidence(ordinary, *learned)
 
 
 def test_without_labels_nothing_is_toxic(spark):
@@ -52,6 +61,26 @@ def test_without_labels_nothing_is_toxic(spark):
         assert documents.select(toxicity_score(F.col("text"), model, spark)).first()[0] == 0
 
 
-def test_sequences_end_at_each_byte():
+def test_insults_spelled_like_ordinary_words(spark):
+    """Made-up insults of the same syllables as all other words are known by their counts."""
+    insults = ["theoustly", "reanorti", "eainlyst"]
+    rows = []
+    for doc_id, text, _ in texts(5, 2000):
+        toxic, held = int(doc_id % 5 == 1), text.split()
+        held = [w for w in held if w not in insults and not w.startswith(("grumk", "zovvle"))]
+        rows.append((doc_id, " ".join(held + toxic * random.Random(doc_id).sample(insults, 2)), toxic))
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    model = fit_on_labels(documents, spark.createDataFrame([(d, y) for d, _, y in rows], "doc_id bigint, toxic int"))
+    held_out = documents.where(label_fold(F.col("doc_id")) == 0)
+    found = held_out.select("doc_id", toxicity_score(F.col("text"), model, spark).alias("score")).collect()
+    truth = {d: y for d, _, y in rows}
+    assert sum((r.score >= 0.5) != truth[r.doc_id] for r in found) <= 0.01 * len(found)
+
+
+def test_pieces_hold_all_words():
     assert len(sequences(b"")) == 0 and len(sequences(b"abc")) == 3
-    assert (sequences(b"A\nb") == sequences(b"a b")).all()
+    assert list(plain_pieces(b"A\nb, \xc3\xa9!")) == [b"a b  \xc3\xa9 "] and list(plain_pieces(b"")) == [b""]
+    long = b"word " * PIECE_BYTES + b"x" * 5 * PIECE_BYTES
+    pieces = list(plain_pieces(long))
+    assert b"".join(pieces) == long and max(map(len, pieces)) <= 2 * PIECE_BYTES
+    assert sum(len(words(p)) for p in pieces[:3]) == sum(p.count(b"word") for p in pieces[:3])
