@@ -232,10 +232,10 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | No
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     marks = marks.hint("merge")
     counts = count_labelled(texts.where(fold > 1).join(marks, "doc_id"), "text", "toxic")
-    counts = counts.toPandas().sort_values("id")
-    if not (counts["toxic"].any() and counts["ordinary"].any()):
+    ids, toxic, ordinary = (c.to_numpy() for c in counts.toArrow().sort_by("id").columns)
+    if not (toxic.any() and ordinary.any()):
         return None
-    model = ToxicityModel(*(counts[c].to_numpy() for c in ("id", "toxic", "ordinary")))
+    model = ToxicityModel(ids, toxic, ordinary)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     step = F.round(evidence(F.col("text"), shared) / STEP).alias("step")
     tally = (
