@@ -2,7 +2,9 @@
 
 A line's spread is the number of distinct sites it occurs on. One fixed-size HyperLogLog
 sketch per line hash, merged by aggregation, estimates it; only lines whose estimate lies
-near the limit are counted exactly. Everything runs on Spark's built-in functions.
+near the limit are counted exactly. A long line is a passage: nobody writes it twice, so two
+sites are enough, unless the documents are copies of each other as a whole. Everything runs
+on Spark's built-in functions.
 """
 
 from __future__ import annotations
@@ -14,37 +16,58 @@ from kestrel.llm.storage import read_table, stored
 
 #: A line on this many sites or more is boilerplate.
 MIN_SITES = 10
+#: A line of more words is a passage, which two sites make boilerplate.
+PASSAGE_WORDS = 50
+#: Documents are copies if this share of their distinct five-word shingles is common to both.
+COPY_SHARE = 0.8
+#: Hashed shingles of a document that are compared to find copies.
+SKETCH_SHINGLES = 512
 #: Sketches have 2^SKETCH_BITS registers; their standard error is 1.04 / sqrt of that.
 SKETCH_BITS = 8
 
 
 def document_lines(documents: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """One row per line with visible text: document, position from 1, line hash, site hash."""
+    """One row per line with visible text: document, position from 1, hashes of line and site, words."""
     pieces = documents.select(
         F.col(doc_id).alias("doc"),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
         F.posexplode(F.split(F.col(text), "\n", -1)).alias("at", "line"),
     ).withColumn("line", F.trim("line"))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     return pieces.where(F.col("line") != "").select(
-        "doc", "site", (F.col("at") + 1).alias("at"), F.xxhash64("line").alias("line")
+        "doc",
+        "site",
+        (F.col("at") + 1).alias("at"),
+        F.xxhash64("line").alias("line"),
+        (spaces + 1).alias("words"),
     )
 
 
 def boilerplate_lines(
-    lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    lines: DataFrame, min_sites: int | None = None, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """Hashes of the lines on ``min_sites`` distinct sites or more, with their first place."""
+    """Hashes of the boilerplate lines, their first place, and whether only ``passage`` makes them so.
+
+    These are the lines on ``min_sites`` distinct sites or more. Without a given limit it is
+    MIN_SITES, and passages on two sites or more are added.
+    """
+    passage = F.lit(False)
+    if min_sites is None:
+        min_sites, passage = MIN_SITES, (F.col("words") > PASSAGE_WORDS) & F.col("shared")
     margin = max(1, round(3 * 1.04 / 2 ** (sketch_bits / 2) * min_sites))
     spread = stored(
         lines.groupBy("line")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"),
             F.min(F.struct("doc", "at")).alias("first"),
+            F.max("words").alias("words"),
+            (F.min("site") != F.max("site")).alias("shared"),
         )
-        .where(F.col("sites") >= min_sites - margin),
+        .withColumn("passage", F.coalesce(passage, F.lit(False)))
+        .where((F.col("sites") >= min_sites - margin) | F.col("passage")),
         "line-spread",
     )
-    near = spread.where(F.col("sites") <= min_sites + margin)
+    near = spread.where(F.col("sites").between(min_sites - margin, min_sites + margin))
     exact = (
         lines.join(near.select("line"), "line", "left_semi")
         .where(F.col("site").isNotNull())
@@ -53,10 +76,43 @@ def boilerplate_lines(
         .groupBy("line")
         .count()
         .where(F.col("count") >= min_sites)
+        .select("line", F.lit(True).alias("counted"))
+    )
+    widespread = (F.col("sites") > min_sites + margin) | F.col("counted").isNotNull()
+    return (
+        spread.join(exact, "line", "left")
+        .where(widespread | F.col("passage"))
+        .select("line", "first", (~widespread).alias("passage"))
+    )
+
+
+def copied_documents(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Those ``pairs`` (doc, other) of documents whose texts are copies of each other.
+
+    Compares the smallest hashes of their shingles, a sample that is drawn alike from both.
+    """
+    wanted = pairs.select("doc").union(pairs.select("other")).distinct()
+    shingles = F.transform(
+        F.slice("words", 1, F.greatest(F.size("words") - 4, F.lit(1))),
+        lambda word, at: F.xxhash64(word, *(F.get("words", at + i) for i in range(1, 5))),
+    )
+    smallest = F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH_SHINGLES)
+    sketches = stored(
+        documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+        .join(wanted, "doc", "left_semi")
+        .select("doc", F.split("text", r"\s+").alias("words"))
+        .select("doc", smallest.alias("sketch")),
+        "shingle-sketches",
     )
-    sure = spread.where(F.col("sites") > min_sites + margin)
-    return sure.select("line", "first").unionByName(
-        near.join(exact, "line", "left_semi").select("line", "first")
+    both = pairs.join(sketches.withColumnRenamed("sketch", "one"), "doc").join(
+        sketches.select(F.col("doc").alias("other"), F.col("sketch").alias("two")), "other"
+    )
+    union = F.slice(F.sort_array(F.array_union("one", "two")), 1, SKETCH_SHINGLES)
+    return (
+        both.withColumn("union", union)
+        .withColumn("common", F.array_intersect(F.array_intersect("union", "one"), "two"))
+        .where(F.size("common") >= COPY_SHARE * F.size("union"))
+        .select("doc", "other")
     )
 
 
@@ -80,23 +136,36 @@ def remove_boilerplate(
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
-    min_sites: int = MIN_SITES,
+    min_sites: int | None = None,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """``documents`` with boilerplate lines cut from the text, and ``removed_lines``.
 
+    A given ``min_sites`` holds for lines of any length; by default passages need two sites.
     Each boilerplate line stays at its first place (smallest document id, then position),
-    so no passage disappears from the collection. Lines compare without outer spaces;
+    so no passage disappears from the collection. A copy of the document where a passage
+    stands first keeps it too, so that it can still be told as a copy. Lines compare without outer spaces;
     blank lines always stay. A null text stays null; rows without a site lose boilerplate
     but do not add to its spread; rows that repeat an id are treated alike. All columns of
     the input are kept; one named ``removed_lines`` is replaced.
     """
     lines = document_lines(documents, doc_id, text, site)
     found = stored(boilerplate_lines(lines, min_sites, sketch_bits), "boilerplate-lines")
-    removed = (
+    repeats = (
         lines.join(found, "line")
         .where(F.struct("doc", "at") != F.col("first"))
-        .groupBy(F.col("doc").alias("__doc"))
+        .select("doc", "at", "passage", F.col("first.doc").alias("other"))
+    )
+    if min_sites is None:
+        repeats = stored(repeats, "repeated-lines")
+        passages = repeats.where("passage")
+        pairs = passages.where("doc != other").select("doc", "other").distinct()
+        copies = copied_documents(pairs, documents, doc_id, text)
+        repeats = repeats.where("not passage").unionByName(
+            passages.join(copies, ["doc", "other"], "left_anti")
+        )
+    removed = (
+        repeats.groupBy(F.col("doc").alias("__doc"))
         .agg(F.sort_array(F.collect_set("at")).alias("__removed"))
     )
     joined = documents.drop("removed_lines").join(

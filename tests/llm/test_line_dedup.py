@@ -55,5 +55,25 @@ def test_nulls_long_texts_and_other_columns(spark):
     assert got[10].text is None and got[11].text == "" and got[12].text == ""
 
 
+def prose(draw, count):
+    return " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(count))
+
+
+def test_two_sites_make_a_long_line_boilerplate(spark):
+    draw = random.Random(8)
+    passage, middling = prose(draw, 60), prose(draw, 30)
+    own = [prose(draw, 200) for _ in range(4)]
+    rows = [(i, f"{own[i]}\n{passage}\n{middling}", f"s{i % 2}", "", "") for i in range(3)]
+    article = [prose(draw, 70) for _ in range(5)]
+    rows += [(i, "\n".join(article), f"s{i}", "", "") for i in (10, 11)]
+    rows += [(12, "\n".join([*article[:4], article[4][:-1]]), "s3", "", "")]
+    rows += [(i, f"{own[3]}{i}\n" + prose(draw, 60), "s4", "", "") for i in (20, 21)]
+    got = clean(spark, rows)
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == f"{own[i]}\n{middling}" for i in (1, 2))
+    # copies of a whole document stay whole
+    assert all(got[doc].text == text for doc, text, *_ in rows[3:])
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
