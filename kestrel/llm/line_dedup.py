@@ -3,13 +3,14 @@
 A line's spread is the number of distinct sites it occurs on. One fixed-size HyperLogLog
 sketch per line hash, merged by aggregation, estimates it; only lines whose estimate lies
 near the limit are counted exactly. A long line is a passage: nobody writes it twice, so two
-sites are enough, unless the documents are copies of each other as a whole. Everything runs
-on Spark's built-in functions.
+sites are enough, unless the documents are copies of each other as a whole. A line of a few
+words is written again by chance, on every site if there is enough text, so it must also be
+far more common than its words explain. Everything runs on Spark's built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.storage import read_table, stored
@@ -18,6 +19,12 @@ from kestrel.llm.storage import read_table, stored
 MIN_SITES = 10
 #: A line of more words is a passage, which two sites make boilerplate.
 PASSAGE_WORDS = 50
+#: A line of fewer words may be there by chance.
+CHANCE_WORDS = 5
+#: Such a line is boilerplate if this share of the documents holds it,
+COMMON_SHARE = 0.002
+#: and this many times as many as would if words followed each other at random.
+ABOVE_CHANCE = 10
 #: Documents are copies if this share of their distinct five-word shingles is common to both.
 COPY_SHARE = 0.8
 #: Hashed shingles of a document that are compared to find copies.
@@ -26,6 +33,11 @@ SKETCH_SHINGLES = 512
 SKETCH_BITS = 8
 
 
+def plain_words(text: F.Column) -> F.Column:
+    """The words of a text in lower case, without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
+
+
 def document_lines(documents: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
     """One row per line with visible text: document, position from 1, hashes of line and site, words."""
     pieces = documents.select(
@@ -46,7 +58,7 @@ def document_lines(documents: DataFrame, doc_id: str, text: str, site: str) -> D
 def boilerplate_lines(
     lines: DataFrame, min_sites: int | None = None, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """Hashes of the boilerplate lines, their first place, and whether only ``passage`` makes them so.
+    """Hashes of widespread lines, first place, words, and whether only ``passage`` brings them in.
 
     These are the lines on ``min_sites`` distinct sites or more. Without a given limit it is
     MIN_SITES, and passages on two sites or more are added.
@@ -82,10 +94,57 @@ def boilerplate_lines(
     return (
         spread.join(exact, "line", "left")
         .where(widespread | F.col("passage"))
-        .select("line", "first", (~widespread).alias("passage"))
+        .select("line", "first", "words", (~widespread).alias("passage"))
     )
 
 
+def chance_lines(
+    lines: DataFrame, found: DataFrame, documents: DataFrame, doc_id: str, text: str
+) -> DataFrame:
+    """Hashes of the lines of a few words in ``found`` that are no more common than chance explains.
+
+    Chance makes a line as often as there are lines of its length, times the shares that its
+    words have in all text. All limits are shares, so they hold for any amount of text.
+    """
+    few = found.where(F.col("words") < CHANCE_WORDS).select("line", "words")
+    held = (
+        lines.join(few.select("line"), "line", "left_semi")
+        .select("line", "doc")
+        .distinct()
+        .groupBy("line")
+        .agg(F.count("*").alias("docs"))
+    )
+    size = documents.agg((F.count("*") * COMMON_SHARE).alias("least"))
+    common = held.crossJoin(F.broadcast(size)).where("docs >= least").select("line", "docs")
+    # so few lines are that common that they and their words fit everywhere
+    places = found.join(common, "line").select("line", "docs", "words", "first.*")
+    texts = documents.select(F.col(doc_id).alias("doc"), F.split(text, "\n", -1).alias("lines"))
+    written = F.trim(F.get("lines", F.col("at") - 1))
+    common = stored(
+        texts.join(F.broadcast(places), "doc")
+        .where(F.xxhash64(written) == F.col("line"))
+        .groupBy("line", "docs", "words")
+        .agg(F.first(written).alias("written")),
+        "common-short-lines",
+    )
+    spelled = common.select("line", F.explode(plain_words(F.col("written"))).alias("word"))
+    known = spelled.select("word").distinct().withColumnRenamed("word", "known")
+    used = (
+        documents.select(F.explode(plain_words(F.col(text))).alias("word"))
+        .join(F.broadcast(known), F.col("word") == F.col("known"), "left")
+        .groupBy("known")
+        .count()
+    )
+    shares = used.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
+    alike = lines.where(F.col("words") < CHANCE_WORDS).groupBy("words").agg(F.count("*").alias("alike"))
+    expected = spelled.join(shares, F.col("word") == F.col("known")).groupBy("line").agg(
+        F.exp(F.sum(F.log("share"))).alias("chance")
+    )
+    explained = F.col("docs") < ABOVE_CHANCE * F.col("alike") * F.col("chance")
+    above = common.join(expected, "line").join(alike, "words").where(~explained)
+    return few.join(above, "line", "left_anti").select("line")
+
+
 def copied_documents(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Those ``pairs`` (doc, other) of documents whose texts are copies of each other.
 
@@ -141,7 +200,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``documents`` with boilerplate lines cut from the text, and ``removed_lines``.
 
-    A given ``min_sites`` holds for lines of any length; by default passages need two sites.
+    A given ``min_sites`` holds for lines of any length; by default passages need
+    two sites, and lines of a few words must be more common than chance explains.
     Each boilerplate line stays at its first place (smallest document id, then position),
     so no passage disappears from the collection. A copy of the document where a passage
     stands first keeps it too, so that it can still be told as a copy. Lines compare without outer spaces;
@@ -151,6 +211,9 @@ def remove_boilerplate(
     """
     lines = document_lines(documents, doc_id, text, site)
     found = stored(boilerplate_lines(lines, min_sites, sketch_bits), "boilerplate-lines")
+    if min_sites is None:
+        chance = stored(chance_lines(lines, found, documents, doc_id, text), "chance-lines")
+        found = found.join(chance, "line", "left_anti")
     repeats = (
         lines.join(found, "line")
         .where(F.struct("doc", "at") != F.col("first"))

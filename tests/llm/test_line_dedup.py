@@ -75,5 +75,19 @@ def test_two_sites_make_a_long_line_boilerplate(spark):
     assert all(got[doc].text == text for doc, text, *_ in rows[3:])
 
 
+def test_short_sentences_stay_unless_chance_cannot_explain_them(spark):
+    draw = random.Random(4)
+    common = ["and", "to", "the", "of", "with"]
+    rows = []
+    for doc in range(1200):
+        lines = [" ".join(draw.choices(common, k=12)) + f" w{doc} {n}" for n in range(4)]
+        lines += [draw.choice(common).title() + "."] * (doc % 4 == 0)
+        lines += ["All rights reserved."] * (doc % 20 == 0) + ["Thank you."] * (doc in range(0, 1200, 1000))
+        rows.append((doc, "\n".join(lines), f"s{draw.randrange(20)}", "", ""))
+    got = clean(spark, rows)
+    for doc, text, *_ in rows:
+        assert got[doc].text == (text.replace("\nAll rights reserved.", "") if doc else text)
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
