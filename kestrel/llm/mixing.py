@@ -21,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 #: A source, and a document, is repeated at most this often.
 MAX_REPEATS = 2
+#: Documents are repeated early if the mix would otherwise miss this share of a source's target.
+MISSED_SHARE = 0.01
 #: Documents of one source and length are ranked within this many hashed parts.
 RANK_PARTS = 1024
 #: The knapsack works on at most this many words; larger rests are cut down greedily first.
@@ -103,15 +105,23 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     return taken
 
 
-def _quotas(tally: pd.DataFrame) -> pd.DataFrame:
-    """For each length of one source: full copies of all documents, and how many get one more."""
+def _quotas(tally: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
+    """For each length of one source: full copies of all documents, and how many get one more.
+
+    All documents are taken equally often, give or take one, unless that leaves the target
+    clearly unmet, as when one long document holds most of the source.
+    """
     tally = tally.sort_values("size")
     size, target = int(tally["source_size"].iloc[0]), float(tally["target"].iloc[0])
     rounds = int(target // size) if size else 0
-    extra = fill_budget(
-        tally["size"].to_numpy(np.int64), tally["count"].to_numpy(np.int64), round(target - rounds * size)
-    )
-    return tally[["source", "size"]].assign(rounds=rounds, extra=extra)
+    lengths, counts = tally["size"].to_numpy(np.int64), tally["count"].to_numpy(np.int64)
+    budget = round(target - rounds * size)
+    extra = fill_budget(lengths, counts, budget)
+    if budget - int((lengths * extra).sum()) > MISSED_SHARE * target and max_repeats - rounds > 1:
+        repeated = fill_budget(lengths, counts * int(max_repeats - rounds), budget)
+        if (lengths * repeated).sum() > (lengths * extra).sum():
+            extra = repeated
+    return tally[["source", "size"]].assign(rounds=rounds + extra // counts, extra=extra % counts)
 
 
 def mix_documents(
@@ -147,7 +157,7 @@ def mix_documents(
         .join(targets.alias("t"), same_source)
         .select("s.*", "source_size", "target")
         .groupBy("source")
-        .applyInPandas(_quotas, "source string, size bigint, rounds int, extra bigint"),
+        .applyInPandas(lambda part: _quotas(part, max_repeats), "source string, size bigint, rounds int, extra bigint"),
         "length-quotas",
     )
     # a part takes what the parts before it leave of its length's quota, so no length,

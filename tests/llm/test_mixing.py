@@ -50,6 +50,16 @@ def test_each_source_meets_its_target(spark):
     assert all(abs(taken[s] - goal[s]) <= 1 for s in sizes)
 
 
+def test_short_documents_repeat_where_a_long_one_does_not_fit(spark):
+    sizes = [("a", 1000), ("a", 100), ("a", 100), ("a", 100), ("b", 900)]
+    rows = [(i, "w " * size, source, "", "") for i, (source, size) in enumerate(sizes)]
+    found = mix_documents(spark.createDataFrame(rows, SCHEMA), weights=(7, 15), total_share=1).collect()
+    target = {r.doc_id: r.target for r in found}[0]
+    assert 600 < target < 1000
+    taken = {r.doc_id: r.taken for r in found}
+    assert taken[0] == 0 and [taken[i] for i in (1, 2, 3)] == [200, 200, 200]
+
+
 def test_empty_tables(spark):
     assert mix_documents(spark.createDataFrame([], SCHEMA)).collect() == []
     only = mix_documents(spark.createDataFrame([(1, None, None, "", "")], SCHEMA)).collect()
