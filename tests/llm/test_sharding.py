@@ -38,8 +38,8 @@ def test_equal_runs_that_filters_can_skip(spark):
     assert max(sizes) - min(sizes) <= 1
     for s in range(7):
         assert sorted(r.slot for r in found if r.shard == s) == list(range(sizes[s]))
-    # a filter on a rare source or on a language leaves shards out
-    assert len({r.shard for r in found if r.source == "site7"}) <= 3
+    # one value of a column lies in half of the space's eight parts, so filters leave shards out
+    assert len({r.shard for r in found if r.source == "site7"}) <= 4
     assert any(len({r.shard for r in found if r.lang == lang}) < 7 for lang in ("de", "en", "fr"))
 
 
