@@ -9,6 +9,7 @@ group is large, so its few sequences that stay part-filled hardly count.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from kestrel.llm.token_counts import load_tokenizer
 SEQUENCE_TOKENS = 2048
 SEQUENCE_DOCUMENTS = 2048
 SEQUENCE_ATTENTION = SEQUENCE_TOKENS**2
+#: Any sequence that keeps to the first of these keeps to the other two.
+CAPACITY = (SEQUENCE_TOKENS, SEQUENCE_DOCUMENTS, SEQUENCE_ATTENTION)
 #: Weights of remaining tokens, documents and attention cost in the norm.
 ROOM_WEIGHTS = (1.0, 0.001, 0.001)
 #: The token after each document.
@@ -33,69 +37,82 @@ END_ID = 0
 GROUP_PIECES = 16_384
 #: Words whose ids a task keeps.
 KEPT_WORDS = 400_000
-TEXTS_AT_ONCE = 256
-
-
-class WordIds(dict):
-    """Ids of words, as little-endian 32-bit bytes; a text's ids are those of its words.
-
-    Holds for tokenizers that lower-case, drop white space and never join characters across
-    it. Once KEPT_WORDS are kept, they move to ``older``, and what was there is forgotten.
+#: New words encoded as one text.
+WORDS_AT_ONCE = 8192
+#: Bytes of text whose words are looked up together.
+BYTES_AT_ONCE = 1 << 23
+#: A Latin or Cyrillic letter before ASCII punctuation other than an apostrophe. The two are never in
+#: one token, except for U+0130, whose small form ends in an accent that joins the punctuation.
+_LETTER_THEN_MARK = r"([A-Za-zÀ-ÖØ-öø-įı-žА-я])([!-&(-/:-@\[-`{-~])"
+
+
+class WordIds:
+    """Ids of texts, put together from those of their words, each of which is encoded once.
+
+    Holds for tokenizers that drop white space and never join characters across it, nor
+    those of ``_LETTER_THEN_MARK``. Texts that may hold special
+    tokens are encoded whole. Once KEPT_WORDS words are known, they move to ``older``, and
+    what was there is forgotten.
     """
 
     def __init__(self, tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.older[word]
-        return ids
-
-    def add(self, words: set[str]) -> None:
-        """Encode the words not known yet, all at once; a closing comma or stop on its own."""
-        new = [word for word in words if word not in self and word not in self.older]
-        if len(self) + len(new) > KEPT_WORDS:
-            self.older = dict(self)
-            self.clear()
-            new = [word for word in words if word not in self.older]
-        parts = {word: _simple_parts(word) for word in new}
-        stems = set().union(*parts.values())
-        stems = [stem for stem in stems if stem not in self and stem not in self.older]
-        self.add_stems([stem for stem in stems if stem.isalpha()], together=True)
-        self.add_stems([stem for stem in stems if not stem.isalpha()], together=False)
-        for word, both in parts.items():
-            self[word] = self[both[0]] if len(both) == 1 else self[both[0]] + self[both[1]]
-
-    def add_stems(self, stems: list[str], together: bool) -> None:
-        """Encode stems as one text, cut after each token that ends a word, or one by one."""
-        if together:
-            (joined,) = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
-            ids = np.array(joined.ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            if len(ends) == len(stems):
-                data = ids.tobytes()
-                self.update(zip(stems, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-                return
-        encoded = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
-        for stem, encoding in zip(stems, encoded, strict=True):
-            self[stem] = np.array(encoding.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        self.add(set().union(*words))
-        return [b"".join(map(self.__getitem__, each)) for each in words]
-
-
-def _simple_parts(word: str) -> tuple[str, ...]:
-    """A word of letters in lower case, its closing comma or stop apart; others as they are."""
-    stem = word[:-1] if word[-1:] in (",", ".") else word
-    if not stem.isalpha():
-        return (word,)
-    return (stem.lower() if stem.isascii() else stem, *word[len(stem) :])
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, as little-endian 32-bit bytes."""
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(missing) > KEPT_WORDS:
+            self.older, self.known = self.known, {}
+        new = {words[i]: self.older.get(words[i]) for i in missing}
+        unknown = [word for word, ids in new.items() if ids is None]
+        plain = [word for word in unknown if word.isalpha()]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at : at + WORDS_AT_ONCE]
+            new.update(zip(part, self._together(part), strict=True))
+        other = [word for word in unknown if not word.isalpha()]
+        new.update(zip(other, self._one_by_one(other), strict=True))
+        for i, ids in zip(missing, new.values(), strict=True):
+            found[i] = ids
+        self.known.update(new)
+        return found
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encoded]
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters as one text, which is cut after each token that ends a word."""
+        (joined,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(joined.ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) != len(words):  # some letters become several words
+            return self._one_by_one(words)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text."""
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LETTER_THEN_MARK, r"\1 \2"))
+        coded = words.flatten().dictionary_encode()
+        found = self.of_words(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        at = coded.indices.to_numpy()
+        ends = np.cumsum(np.concatenate([[0], sizes[at]]))
+        places = np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        bounds = ends[words.offsets.to_numpy()]
+        result = [ids[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
+        for i in np.flatnonzero(pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)):
+            (whole,) = self.tokenizer.encode_batch_fast([texts[i].as_py()], add_special_tokens=False)
+            result[i] = np.array(whole.ids, "<u4")
+        return result
 
 
 @lru_cache(maxsize=2)
@@ -103,10 +120,22 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(load_tokenizer(path))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of (id, text) in runs of about BYTES_AT_ONCE of text."""
+    sizes = pc.binary_length(batch.column(1)).to_numpy()
+    runs = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE, prepend=-1))
+    for start, end in zip(runs, [*runs[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def tokenised_pieces(
-    documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    tokenizer_path: str,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    longest: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
-    """Each document's ids and the end id, in pieces of at most one sequence's tokens.
+    """Each document's ids and the end id, in pieces of at most ``longest`` tokens.
 
     Returns doc_id, piece, start, length and the checksum of the piece's ids. A null text
     counts as empty; every document has at least the end id.
@@ -115,16 +144,16 @@ def tokenised_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_ids(tokenizer_path)
-        end = np.array([END_ID], "<u4").tobytes()
+        end = np.array([END_ID], "<u4")
         for batch in batches:
             rows = []
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                docs, texts = (c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns)
-                for doc, ids in zip(docs, encoder.encode(texts), strict=True):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), 4 * SEQUENCE_TOKENS)):
-                        part = ids[at : at + 4 * SEQUENCE_TOKENS]
-                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for part in _slices(batch):
+                docs, texts = part.columns
+                for doc, ids in zip(docs.to_pylist(), encoder.encode(texts), strict=True):
+                    ids = np.concatenate([ids, end])
+                    for piece, at in enumerate(range(0, len(ids), longest)):
+                        tokens = ids[at : at + longest]
+                        rows.append((doc, piece, at, len(tokens), zlib.crc32(tokens)))
             columns = zip(*rows, strict=True) if rows else [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch(
@@ -138,7 +167,7 @@ def tokenised_pieces(
 
 def best_fit(
     lengths: np.ndarray,
-    capacity: tuple[int, int, int] = (SEQUENCE_TOKENS, SEQUENCE_DOCUMENTS, SEQUENCE_ATTENTION),
+    capacity: tuple[int, int, int] = CAPACITY,
     weights: tuple[float, float, float] = ROOM_WEIGHTS,
 ) -> np.ndarray:
     """The sequence each piece goes to. ``lengths`` descend and fit an empty sequence."""
@@ -166,16 +195,16 @@ def best_fit(
     return placed
 
 
-def _pack_group(pieces: pd.DataFrame) -> pd.DataFrame:
+def _pack_group(pieces: pd.DataFrame, capacity: tuple[int, int, int]) -> pd.DataFrame:
     pieces = pieces.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-    placed = best_fit(pieces["length"].to_numpy())
+    placed = best_fit(pieces["length"].to_numpy(), capacity)
     pieces["sequence_id"] = placed * pieces["groups"].to_numpy() + pieces["group"].to_numpy()
     sums = pieces.groupby("sequence_id")["length"].cumsum()
     pieces["offset"] = sums - pieces["length"]
     return pieces.drop(columns=["group", "groups"])
 
 
-def pack_pieces(pieces: DataFrame) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: tuple[int, int, int] = CAPACITY) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with the sequence each goes to and its offset there."""
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     dealt = pieces.withColumns(
@@ -186,14 +215,22 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     )
     kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     return dealt.groupBy("group").applyInPandas(
-        _pack_group, f"{kinds}, sequence_id bigint, offset bigint"
+        lambda group: _pack_group(group, capacity), f"{kinds}, sequence_id bigint, offset bigint"
     )
 
 
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all documents with their places in sequences; repeated rows are packed each."""
+def pack_documents(
+    documents: DataFrame, tokenizer_dir: str | None = None, capacity: tuple[int, int, int] = CAPACITY
+) -> DataFrame:
+    """Pieces of all documents with their places in sequences; repeated rows are packed each.
+
+    ``capacity`` limits a sequence's tokens, its pieces and its attention cost, the sum of
+    squared piece lengths. Documents are cut into the longest pieces that keep to all three.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(stored(tokenised_pieces(documents, path), "token-pieces"))
+    longest = min(capacity[0], math.isqrt(capacity[2]))
+    pieces = tokenised_pieces(documents, path, longest=longest)
+    return pack_pieces(stored(pieces, "token-pieces"), capacity)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

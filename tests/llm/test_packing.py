@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -54,9 +55,25 @@ def test_every_capacity_counts():
             assert all(u <= c for u, c in zip(used, capacity, strict=True))
 
 
+def test_documents_keep_to_every_capacity(spark):
+    rows = [(i, "word " * (i % 40), "", "") for i in range(300)]
+    found = pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=(50, 4, 900)).collect()
+    assert sum(r.length for r in found) == sum(i % 40 + 1 for i in range(300))
+    sequences = {}
+    for r in found:
+        sequences.setdefault(r.sequence_id, []).append(r.length)
+    used = [(sum(x), len(x), sum(n * n for n in x)) for x in sequences.values()]
+    assert all(a <= 50 and b <= 4 and c <= 900 for a, b, c in used)
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("aB1 \n\t.,'sÉΣ<|>") | st.characters(exclude_categories=["Cs"])))
-def test_words_alone_give_the_ids_of_the_text(text):
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*"aB1 \n\t.,'sÉΣİ\u0331=", "<|endoftext|>", "H\u0331", "word"]) | st.characters(exclude_categories=["Cs"]))
+    )
+)
+def test_words_alone_give_the_ids_of_the_text(characters):
+    texts = ["".join(each) for each in characters]
     tokenizer = load_tokenizer(PATH)
-    whole = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(WordIds(tokenizer).encode([text])[0], "<u4").tolist() == whole
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in WordIds(tokenizer).encode(pa.array(texts, pa.string()))] == whole
