@@ -124,7 +124,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Rows of (id, text) in runs of about BYTES_AT_ONCE of text."""
     sizes = pc.binary_length(batch.column(1)).to_numpy()
     runs = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE, prepend=-1))
-    for start, end in zip(runs, [*runs[1:], batch.num_rows], strict=True):
+    for start, end in zip(runs, [*runs[1:], batch.num_rows], strict=False):
         yield batch.slice(start, end - start)
 
 
