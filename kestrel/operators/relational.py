@@ -87,6 +87,14 @@ def joined_counts(
 SKETCH_LG_K = 12
 
 
+def distinct_sketch(col, lg_k: int = SKETCH_LG_K) -> Column:
+    """A fixed-size HyperLogLog sketch of the distinct non-NULL values, to be merged or estimated."""
+    col = F.col(col) if isinstance(col, str) else col
+    # The sketch skips empty strings; a fixed prefix keeps values distinct and
+    # makes the empty value count like any other. NULL stays NULL.
+    return F.hll_sketch_agg(F.concat(F.lit("#"), col.cast("string")), lg_k)
+
+
 def estimated_distinct(col, lg_k: int = SKETCH_LG_K) -> Column:
     """Estimated number of distinct non-NULL values, from a fixed-size HyperLogLog sketch.
 
@@ -94,11 +102,7 @@ def estimated_distinct(col, lg_k: int = SKETCH_LG_K) -> Column:
     counts (0, 1, a few hundred) come out exact, and its size never grows
     beyond 2^lg_k buckets however many values a group holds.
     """
-    col = F.col(col) if isinstance(col, str) else col
-    # The sketch skips empty strings; a fixed prefix keeps values distinct and
-    # makes the empty value count like any other. NULL stays NULL.
-    tagged = F.concat(F.lit("#"), col.cast("string"))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k))
+    return F.hll_sketch_estimate(distinct_sketch(col, lg_k))
 
 
 def traffic_stats(

@@ -7,16 +7,23 @@ to be put in order. A visitor with very many views costs no more than one that i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.plans.clickstream import DECODED_VIEWS_SQL, decode_views
+from kestrel.session import stored
 from kestrel.sources.lines import table_path
 from kestrel.sources.topic import read_topic_batch
 
 GAP_SECONDS = 30 * 60
 #: Moves are looked up inside blocks of this length, so that a busy visitor is split over tasks.
 BLOCK_SECONDS = 60
+#: Ends of the domains that visits are followed through.
+FUNNEL_STEPS = ("www.zarnovik.ru", ".com", ".org")
 
 
 def usable_views(views: DataFrame) -> DataFrame:
@@ -86,6 +93,31 @@ def transitions(views: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
 
 
+def funnel(views: DataFrame, steps: Sequence[str], gap: int = GAP_SECONDS) -> DataFrame:
+    """(step, host, sessions, visitors): the visits that reach each of ``steps`` in order.
+
+    A view fits a step if its domain ends with the step's text. A visit reaches a step with its
+    first fitting view after the one that reached the step before; others may lie between. Each
+    step is one aggregation, so a visit of any length is never put in order as a whole.
+    """
+    order = ["event_time", "timestamp", "partition", "offset"]
+    views = usable_views(views).select("uid", _block(min(gap, BLOCK_SECONDS)), *order, "domain")
+    blocks = views.groupBy("uid", "block").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    visits = number_visits(blocks, gap).select("uid", "block", "visit")
+    fitting = reduce(or_, (F.col("domain").endswith(step) for step in steps))
+    stops = views.where(fitting).join(visits, ["uid", "block"])
+    stops = stored(stops.select("uid", "visit", F.struct(*order).alias("at"), "domain"), "funnel_stops")
+    counts, reached = [], None
+    for number, host in enumerate(steps, 1):
+        fits = stops.where(F.col("domain").endswith(host))
+        if reached is not None:
+            fits = fits.join(reached, ["uid", "visit"]).where(F.col("at") > F.col("reached"))
+        reached = stored(fits.groupBy("uid", "visit").agg(F.min("at").alias("reached")), "funnel_step")
+        total = reached.agg(F.count("*").alias("sessions"), F.count_distinct("uid").alias("visitors"))
+        counts.append(total.select(F.lit(number).alias("step"), F.lit(host).alias("host"), "sessions", "visitors"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -104,6 +136,11 @@ def domain_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(_views(spark, data_dir))
 
 
+def visit_funnels(spark: SparkSession, data_dir: str, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """How many visits get through a series of hosts in order, and where the others drop out."""
+    return funnel(_views(spark, data_dir), steps)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _VISITS_SQL = f"""
@@ -133,3 +170,15 @@ DOMAIN_TRANSITIONS_SQL = _VISITS_SQL + """
 SELECT from_domain, to_domain, count(*)::BIGINT AS moves, count(DISTINCT uid)::BIGINT AS visitors
 FROM n WHERE from_domain <> to_domain GROUP BY 1, 2
 """
+
+VISIT_FUNNELS_SQL = _VISITS_SQL + """
+, n AS (
+  SELECT uid, visit, domain,
+         row_number() OVER (PARTITION BY uid, visit ORDER BY event_time, timestamp, "partition", "offset") AS place FROM s
+), step1 AS (SELECT uid, visit, min(place) AS place FROM n WHERE ends_with(domain, 'www.zarnovik.ru') GROUP BY ALL),
+step2 AS (SELECT uid, visit, min(n.place) AS place FROM n JOIN step1 USING (uid, visit) WHERE n.place > step1.place AND ends_with(domain, '.com') GROUP BY ALL),
+step3 AS (SELECT uid, visit, min(n.place) AS place FROM n JOIN step2 USING (uid, visit) WHERE n.place > step2.place AND ends_with(domain, '.org') GROUP BY ALL)
+SELECT 1 AS step, 'www.zarnovik.ru' AS host, count(*)::BIGINT AS sessions, count(DISTINCT uid)::BIGINT AS visitors FROM step1
+UNION ALL SELECT 2, '.com', count(*), count(DISTINCT uid) FROM step2
+UNION ALL SELECT 3, '.org', count(*), count(DISTINCT uid) FROM step3
+"""

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.percentiles import exact_percentiles
 from kestrel.operators.relational import (
     count_by,
     joined_counts,
@@ -131,6 +132,17 @@ def count_returning_visitors(logs: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("visitors"))
 
 
+SIZE_SHARES = {"median": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def size_percentiles(logs: DataFrame) -> DataFrame:
+    """(date, sized, median, p90, p99): exact percentiles of the page sizes of every non-NULL day."""
+    sized = logs.where(F.col("date").isNotNull())
+    found = exact_percentiles(sized, ["date"], "page_size", list(SIZE_SHARES.values()))
+    columns = [F.get("percentiles", F.lit(i)).alias(name) for i, name in enumerate(SIZE_SHARES)]
+    return found.select("date", F.col("rows").alias("sized"), *columns)
+
+
 def find_duplicate_user_ips(users: DataFrame) -> DataFrame:
     """Addresses on two or more visitor rows, with their distinct browsers and sexes."""
     return (
@@ -221,6 +233,11 @@ def bytes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_bytes_per_day(_access_log(spark, data_dir))
 
 
+def size_percentiles_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of the sizes of the pages served each day."""
+    return size_percentiles(_access_log(spark, data_dir))
+
+
 def top_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most requested paths."""
     return count_top_requests(_access_log(spark, data_dir), k)
@@ -331,6 +348,12 @@ SELECT date, count(*)::BIGINT AS requests, count(page_size)::BIGINT AS sized,
 FROM logs WHERE date IS NOT NULL GROUP BY date
 """
 
+SIZE_PERCENTILES_PER_DAY_SQL = f"""
+SELECT date, count(page_size)::BIGINT AS sized, quantile_cont(page_size, 0.5)::DOUBLE AS median,
+       quantile_cont(page_size, 0.9)::DOUBLE AS p90, quantile_cont(page_size, 0.99)::DOUBLE AS p99
+FROM ({ACCESS_LOG_SQL}) WHERE date IS NOT NULL AND page_size IS NOT NULL GROUP BY date
+"""
+
 TOP_REQUESTS_SQL = f"""
 WITH logs AS ({ACCESS_LOG_SQL})
 SELECT request, count(*)::BIGINT AS hits FROM logs WHERE request IS NOT NULL

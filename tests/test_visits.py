@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
-from kestrel.plans.visits import sessions, transitions
+from kestrel.plans.visits import funnel, sessions, transitions
 
 START = dt.datetime(2024, 3, 1, 23, 0)
 SCHEMA = "uid string, event_time timestamp, timestamp timestamp, partition int, offset bigint, domain string"
@@ -44,3 +44,23 @@ def test_visits_and_moves(spark):
     assert got == {
         p: (sum(n for key, n in moves.items() if key[:2] == p), sum(key[:2] == p for key in moves)) for p in pairs
     }
+
+
+def test_funnel_follows_the_order_of_views(spark):
+    rows, steps = list(views(12)), (".ru", "x.ru", ".com")
+    reached = []
+    for uid in ("busy", "a", "b", "c"):
+        end, step = None, 0
+        for _, time, _, _, _, domain in sorted((r for r in rows if r[0] == uid and r[1]), key=lambda r: r[1:5]):
+            if end is None or (time - end).total_seconds() >= 1800:
+                step = 0
+            end = time
+            if step < len(steps) and domain and domain.endswith(steps[step]):
+                step += 1
+                reached.append((step, uid))
+    found = funnel(spark.createDataFrame(rows, SCHEMA), steps).collect()
+    assert [tuple(r) for r in sorted(found)] == [
+        (n, host, sum(s == n for s, _ in reached), len({u for s, u in reached if s == n})) for n, host in enumerate(steps, 1)
+    ]
+    nowhere = funnel(spark.createDataFrame([], SCHEMA), steps).collect()
+    assert [(r.step, r.sessions, r.visitors) for r in sorted(nowhere)] == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
