@@ -5,9 +5,10 @@ is one projection shared by batch and stream jobs, so a stream's final
 snapshot equals the batch result over the same messages.
 
 Exact distinct visitors in a stream are kept as one state row per
-(group, visitor) with its number of views, never as one growing set per
-group; after each micro-batch the pairs are rolled up per group. Estimated
-visitors use HyperLogLog++ state, which has a fixed size per group.
+(group, visitor), never as one growing set per group. Only a visitor's first
+view of a group leaves that state, so a micro-batch costs as much as its new
+messages. Estimated visitors use HyperLogLog++ state, which has a fixed size
+per group.
 """
 
 from __future__ import annotations
@@ -86,16 +87,16 @@ def good_messages(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- traffic measures
 
 
-def visitor_pairs(views: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Views per (keys, uid): the state of an exact distinct count."""
-    return views.groupBy(*keys, F.col("uid")).agg(F.count(F.lit(1)).alias("_views"))
+def exact_traffic(views: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """(keys, view, unique) with exact distinct visitors; NULL uids count as views only.
 
-
-def roll_up_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, view, unique) from per-visitor counts; NULL uids count as views only."""
-    return pairs.groupBy(*keys).agg(
-        F.sum("_views").cast("bigint").alias("view"), F.count("uid").alias("unique")
-    )
+    Views and first views of a visitor are counted as two kinds of rows in one aggregation.
+    """
+    keyed = views.select(*keys, F.col("uid"))
+    firsts = keyed.where(F.col("uid").isNotNull()).dropDuplicates()
+    every = keyed.withColumn("_view", F.lit(1)).withColumn("_first", F.lit(0))
+    rows = every.unionByName(firsts.withColumn("_view", F.lit(0)).withColumn("_first", F.lit(1)))
+    return rows.groupBy(*keyed.columns[:-1]).agg(F.sum("_view").alias("view"), F.sum("_first").alias("unique"))
 
 
 def first_windows(df: DataFrame, n: int | None = 20) -> DataFrame:
@@ -217,7 +218,7 @@ def _run(stream: DataFrame, name: str, finish, job: StreamJob, output_mode: str
 def stream_top_domains_from(views: DataFrame, k: int = 10, exact: bool = False):
     """The stateful part and the per-batch finish of the running top-domains job."""
     if exact:
-        return visitor_pairs(views, [F.col("domain")]), lambda b: top_domains(roll_up_pairs(b, ["domain"]), k)
+        return exact_traffic(views, [F.col("domain")]), lambda b: top_domains(b, k)
     return traffic_stats(views, ["domain"]), lambda b: top_domains(b, k)
 
 
@@ -228,8 +229,7 @@ def stream_zone_windows_from(
     timed = views.where(F.col("event_time").isNotNull())
     window = F.window(F.col("event_time"), size, slide).alias("window")
     if exact:
-        pairs = visitor_pairs(timed, [window, F.col("zone")])
-        return pairs, lambda b: first_windows(roll_up_pairs(b, ["window", "zone"]), n)
+        return exact_traffic(timed, [window, F.col("zone")]), lambda b: first_windows(b, n)
     return traffic_stats(timed, [window, F.col("zone")]), lambda b: first_windows(b, n)
 
 
@@ -260,19 +260,15 @@ def stream_zone_windows_full(spark: SparkSession, data_dir: str, job: StreamJob
 def stream_running_zone_totals(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of running views and exact visitors per zone."""
     views = _stream_views(spark, data_dir, job)
-    pairs = visitor_pairs(views, [F.col("zone")])
-    return _run(pairs, "stream_running_zone_totals", lambda b: roll_up_pairs(b, ["zone"]).orderBy("zone"), job)
+    totals = exact_traffic(views, [F.col("zone")])
+    return _run(totals, "stream_running_zone_totals", lambda b: b.orderBy("zone"), job)
 
 
 def zone_minute_traffic(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Views and exact visitors per zone in tumbling one-minute windows, from a stream."""
     views = _stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
-    pairs = visitor_pairs(views, [F.window("event_time", "1 minute").start.alias("window_start"), F.col("zone")])
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return roll_up_pairs(batch, ["window_start", "zone"]).orderBy("window_start", "zone")
-
-    return _run(pairs, "zone_minute_traffic", finish, job)
+    traffic = exact_traffic(views, [F.window("event_time", "1 minute").start.alias("window_start"), F.col("zone")])
+    return _run(traffic, "zone_minute_traffic", lambda b: b.orderBy("window_start", "zone"), job)
 
 
 def stream_zone_windows_watermarked(

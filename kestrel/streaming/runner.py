@@ -2,8 +2,7 @@
 
 The stateful part (a streaming aggregation with its state store) runs in
 Spark; after every micro-batch the emitted rows go through ``finish`` (a batch
-transformation such as a sort and a limit, or a roll-up of per-visitor
-counts) and are written to ``<sink>/epoch=<batch id>``. The write is an
+transformation such as a sort and a limit) and are written to ``<sink>/epoch=<batch id>``. The write is an
 overwrite of that batch's own folder, so a batch replayed after a failure
 replaces its earlier output, and the checkpoint makes a restarted query resume
 where it stopped without losing or double counting messages.
@@ -86,8 +85,10 @@ def run_stream(
         snapshot.write.mode("overwrite").parquet(f"{run.sink}/epoch={epoch}")
         run.last_epoch = epoch
         if console:
-            written = spark.read.parquet(f"{run.sink}/epoch={epoch}")
-            written.show(n=written.count(), truncate=False)
+            written = spark.read.schema(snapshot.schema).parquet(f"{run.sink}/epoch={epoch}")
+            print(f"epoch {epoch}", *written.columns, sep="\t")
+            for row in written.toLocalIterator():  # holds one part of the snapshot at a time
+                print(*row, sep="\t")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)

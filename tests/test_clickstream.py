@@ -138,3 +138,45 @@ def test_real_topic_in_micro_batches_with_restart(spark, sf001, tmp_path):
     # The order is fixed (views descending, ties by domain), so the lists must be equal.
     assert streamed == batch
     assert [r[1] for r in streamed] == sorted((r[1] for r in streamed), reverse=True)
+
+
+def test_only_groups_leave_the_state(spark, tmp_path):
+    # many visitors of one host, in two micro-batches; the second brings one new visitor
+    folder = str(tmp_path / "topic")
+    batches = [[f"100\tu{i}\thttp://a.ru/\tT\tUA" for i in ids] for ids in (range(50), range(45, 51))]
+    _write_batches(spark, folder, batches)
+    state, _ = c.stream_top_domains_from(_stream_views(spark, folder), exact=True)
+    run = run_stream(state, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    assert [tuple(r) for r in run.epochs().orderBy("epoch").collect()] == [("a.ru", 50, 50, 0), ("a.ru", 56, 51, 1)]
+
+
+def test_snapshots_are_printed_row_by_row(spark, tmp_path, capsys):
+    folder = str(tmp_path / "topic")
+    _write_batches(spark, folder, [VIEWS])
+    state, finish = c.stream_top_domains_from(_stream_views(spark, folder), exact=True)
+    run_stream(state, str(tmp_path / "sink"), str(tmp_path / "ckpt"), finish, console=True)
+    assert capsys.readouterr().out.splitlines() == ["epoch 0\tdomain\tview\tunique", "a.ru\t2\t1", "None\t2\t2", "b.com\t1\t1"]
+
+
+def test_brokers_are_read_from_the_start():
+    calls = []
+
+    class Reader:
+        """Stands in for Spark's stream reader, as no broker runs here."""
+
+        def __getattr__(self, name):
+            return lambda *args: calls.append((name, *args)) or self
+
+    class Session:
+        readStream = Reader()
+
+    read_topic(Session(), brokers="one:9092,two:9092", topic="views", options={"maxOffsetsPerTrigger": 10})
+    assert calls == [
+        ("format", "kafka"),
+        ("option", "kafka.bootstrap.servers", "one:9092,two:9092"),
+        ("option", "subscribe", "views"),
+        ("option", "startingOffsets", "earliest"),
+        ("option", "maxOffsetsPerTrigger", 10),
+        ("load",),
+        ("select", "topic", "partition", "offset", "timestamp", "value"),
+    ]

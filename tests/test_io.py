@@ -39,12 +39,12 @@ def test_interval_trigger_and_console(spark, tmp_path, capsys):
     folder = str(tmp_path / "topic")
     messages(spark, VIEWS).coalesce(1).write.parquet(f"{folder}/part-000")
     views = c.decode_views(read_topic(spark, folder=folder, options={"recursiveFileLookup": "true"}))
-    pairs = c.visitor_pairs(views, [F.col("zone")])
+    totals = c.exact_traffic(views, [F.col("zone")])
     run = run_stream(
-        pairs,
+        totals,
         str(tmp_path / "sink"),
         str(tmp_path / "ckpt"),
-        lambda b: c.roll_up_pairs(b, ["zone"]),
+        None,
         once=False,
         interval="1 second",
         timeout=15,
