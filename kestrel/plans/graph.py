@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.connectivity import count_triangles, reachable_groups
 from kestrel.operators.graph import breadth_first
 from kestrel.operators.links import rank_by_links, suggest_by_common_links
 from kestrel.sources.edges import parse_edges
@@ -94,6 +95,16 @@ def suggest_links(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return suggest_by_common_links(_edges(spark, data_dir), k)
 
 
+def strongly_connected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the graph into groups of vertices that can all reach each other."""
+    return reachable_groups(_edges(spark, data_dir))
+
+
+def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours of every vertex, and how many pairs of them are linked to each other."""
+    return count_triangles(_edges(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw ``link_lines`` view. Distances come from a
 # recursive walk bounded by the number of vertices, then the least per vertex.
@@ -133,6 +144,23 @@ SELECT coalesce(o.vertex, i.vertex) AS vertex, coalesce(out_degree, 0)::BIGINT A
 FROM o FULL OUTER JOIN i ON o.vertex = i.vertex
 """
 
+STRONGLY_CONNECTED_GROUPS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src IS NOT NULL AND dst IS NOT NULL),
+v AS (SELECT src AS vertex FROM e UNION SELECT dst FROM e),
+reach(a, b) AS (SELECT vertex, vertex FROM v UNION SELECT r.a, e.dst FROM reach r JOIN e ON e.src = r.b),
+g AS (SELECT x.a AS vertex, min(x.b) AS "group", count(*)::BIGINT AS size FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a GROUP BY x.a)
+SELECT vertex, "group", size FROM g
+"""
+
+VERTEX_TRIANGLES_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src IS NOT NULL AND dst IS NOT NULL),
+n AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+t AS (SELECT x.a AS vertex, count(*) AS triangles FROM n x JOIN n y ON x.a = y.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b GROUP BY x.a),
+d AS (SELECT a AS vertex, count(*) AS neighbours FROM n GROUP BY a)
+SELECT vertex, coalesce(neighbours, 0)::BIGINT AS neighbours, coalesce(triangles, 0)::BIGINT AS triangles
+FROM (SELECT src AS vertex FROM e UNION SELECT dst FROM e) LEFT JOIN d USING (vertex) LEFT JOIN t USING (vertex)
+"""
+
 SUGGEST_LINKS_SQL = f"""
 WITH e AS (SELECT DISTINCT src, dst FROM ({EDGES_SQL}) WHERE src <> dst),
 c AS (
