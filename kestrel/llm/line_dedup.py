@@ -19,6 +19,8 @@ from kestrel.llm.storage import read_table, stored
 MIN_SITES = 10
 #: A line of more words is a passage, which two sites make boilerplate.
 PASSAGE_WORDS = 50
+#: A word has at most this many bytes, so that scripts without spaces have words too.
+WORD_BYTES = 9
 #: A line of fewer words may be there by chance.
 CHANCE_WORDS = 5
 #: Such a line is boilerplate if this share of the documents holds it,
@@ -33,9 +35,13 @@ SKETCH_SHINGLES = 512
 SKETCH_BITS = 8
 
 
+#: What lies between words.
+NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
+
+
 def plain_words(text: F.Column) -> F.Column:
     """The words of a text in lower case, without punctuation."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
+    return F.filter(F.split(F.lower(text), NO_WORD), lambda word: word != "")
 
 
 def document_lines(documents: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
@@ -51,7 +57,7 @@ def document_lines(documents: DataFrame, doc_id: str, text: str, site: str) -> D
         "site",
         (F.col("at") + 1).alias("at"),
         F.xxhash64("line").alias("line"),
-        (spaces + 1).alias("words"),
+        F.greatest(spaces + 1, F.ceil(F.octet_length("line") / WORD_BYTES)).cast("int").alias("words"),
     )
 
 
@@ -130,7 +136,8 @@ def chance_lines(
     spelled = common.select("line", F.explode(plain_words(F.col("written"))).alias("word"))
     known = spelled.select("word").distinct().withColumnRenamed("word", "known")
     used = (
-        documents.select(F.explode(plain_words(F.col(text))).alias("word"))
+        documents.select(F.explode(F.split(F.lower(text), NO_WORD)).alias("word"))
+        .where(F.col("word") != "")
         .join(F.broadcast(known), F.col("word") == F.col("known"), "left")
         .groupBy("known")
         .count()

@@ -3,8 +3,8 @@
 One model of words for toxic and one for ordinary labelled texts. A word too rare to tell
 the classes apart backs off to its spelling: sequences of four bytes, which back off to
 counts that both classes share. The spelling finds variants of known insults, the words
-those that are spelled like any other word of their language. A text's evidence is the
-length-normalised difference of the two log-likelihoods over its most telling words,
+those that are spelled like any other word of their language. A text's evidence is the mean
+difference of the two log-likelihoods over its two most telling words, whatever its length,
 because a few words make a long text toxic. Labelled texts held back from the counts turn
 the evidence into a score.
 """

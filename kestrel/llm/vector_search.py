@@ -141,11 +141,13 @@ def search(
 
     Returns query_id, rank from 1, vec_id and score; ties go to the smaller vec_id, a row is
     never its own result, and a query with fewer than k candidates gets them all. Vectors
-    that are null or hold a null or non-finite component take no part.
+    that are null or hold a null or non-finite component take no part. Of query rows that
+    repeat an id, one is searched for; as candidates, repeated rows count each.
     """
     numbers = stored(quantise(vectors, vec_id, vector), "search-vectors")
     blocks = stored(build_blocks(numbers), "search-blocks")
-    queries = numbers.where(is_query).withColumnRenamed("vec_id", "query_id")
+    queries = numbers.where(is_query).withColumnRenamed("vec_id", "query_id").dropDuplicates(["query_id"])
+    queries = stored(queries, "search-queries")
     parts = max(1, -(-queries.count() // QUERY_GROUP))
     part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part")
     entry = F.struct("query_id", "weights")

@@ -223,22 +223,30 @@ def read_records(index: DataFrame) -> DataFrame:
     )
 
 
+def payload_hash(html: str) -> F.Column:
+    """What tells equal payloads; null counts as empty."""
+    return F.sha2(F.encode(F.coalesce(html, F.lit("")), "UTF-8"), 256)
+
+
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload an earlier page (by id) has too, with that page as ``refers_to``."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    digests = pages.select(F.col("page_id").alias("page"), F.sha2(payload, 256).alias("digest"))
+    """Payloads that a page with a smaller id has too: page, digest, and that page as ``refers_to``."""
+    digests = pages.select(F.col("page_id").alias("page"), payload_hash("html").alias("digest")).distinct()
     shared = digests.groupBy("digest").agg(F.min("page").alias("refers_to"), F.count("*").alias("n"))
     return (
         digests.join(shared.where("n > 1"), "digest")
         .where(F.col("page") != F.col("refers_to"))
-        .select("page", "refers_to")
+        .select("page", "digest", "refers_to")
     )
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, equal payloads once, and read all records back from the archives."""
+    """Archive every page, equal payloads once, and read all records back from the archives.
+
+    Rows that repeat a page_id are records each, with their own payloads.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    marked = pages.join(find_revisits(pages), F.col("page_id") == F.col("page"), "left")
+    same = (F.col("page_id") == F.col("page")) & (payload_hash("html") == F.col("digest"))
+    marked = pages.join(find_revisits(pages), same, "left")
     archives = write_archives(marked, run_folder(spark, "archives"))
     index = normalise_archives(archives, run_folder(spark, "normalised-archives"))
     return read_records(index).select(

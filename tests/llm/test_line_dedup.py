@@ -89,5 +89,27 @@ def test_short_sentences_stay_unless_chance_cannot_explain_them(spark):
         assert got[doc].text == (text.replace("\nAll rights reserved.", "") if doc else text)
 
 
+def test_scripts_without_spaces(spark):
+    draw = random.Random(9)
+    shared = "本网站的所有内容均受版权保护，未经许可不得转载或使用。"
+    own = ["".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(40)) for _ in range(15)]
+    got = clean(spark, [(i, f"{own[i]}\n{shared}", f"s{i}", "", "") for i in range(15)])
+    assert [got[i].text for i in range(15)] == [f"{own[0]}\n{shared}", *own[1:]]
+
+
+def test_usual_limits_match_exact_counts(spark):
+    draw = random.Random(11)
+    middling, passages = ([prose(draw, n) for _ in range(12)] for n in (8, 60))
+    rows = []
+    for doc in range(260):
+        lines = [prose(draw, 30)] + draw.sample(middling, 2) + draw.sample(passages, 1) * (doc % 5 == 0)
+        rows.append((doc, "\n".join(lines), f"s{draw.randrange(9) if lines[1] in middling[:6] else draw.randrange(14)}", "", ""))
+    spread = expected(rows, 10), expected(rows, 2)
+    got = clean(spark, rows)
+    for doc, text, *_ in rows:
+        kept = [line for line in text.split("\n") if line in spread[line in passages][doc].split("\n")]
+        assert got[doc].text.split("\n") == kept
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}

@@ -41,6 +41,14 @@ def test_matches_all_products(spark, monkeypatch, clustered):
     assert {tuple(r) for r in found.collect()} == expected(rows, 10, 100)
 
 
+def test_repeated_queries(spark):
+    rows = [(100, [1.0]), (100, [1.0]), (1, [3.0]), (2, [2.0]), (2, [2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = vector_search.search(vectors, F.col("vec_id") % 100 == 0).collect()
+    scores = [(1, 3 * 1024**2), (2, 2 * 1024**2), (2, 2 * 1024**2)]
+    assert sorted(tuple(r) for r in found) == [(100, n + 1, *score) for n, score in enumerate(scores)]
+
+
 def test_few_vectors(spark):
     schema = "vec_id bigint, embedding array<float>"
     for rows in ([], [(100, [1.0])], [(100, [1.0]), (1, [0.5])], [(1, [0.5])]):

@@ -38,6 +38,17 @@ def test_every_page_comes_back(spark, tmp_path):
         assert row.record_type == ("response" if original == page_id else "revisit")
 
 
+def test_repeated_ids_keep_their_payloads(spark, tmp_path):
+    rows = [(1, "", "a"), (2, "", "a"), (2, "", "own"), (3, "", "own"), (3, "", "own"), (4, "", "a")]
+    folder = tmp_path / "pages.parquet"
+    spark.createDataFrame([(*row, "x") for row in rows], SCHEMA).write.parquet(str(folder))
+    found = warc.archive_pages(spark, str(tmp_path)).collect()
+    own = base64.b32encode(hashlib.sha1(b"own").digest()).decode()
+    assert sorted((r.page_id, r.payload_digest == own, r.refers_to or 0) for r in found) == [
+        (1, False, 0), (2, False, 1), (2, True, 0), (3, True, 2), (3, True, 2), (4, False, 1),
+    ]
+
+
 def test_empty_table(spark, tmp_path):
     assert archived(spark, tmp_path, []) == {}
 
