@@ -124,8 +124,8 @@ def chance_lines(
     common = held.crossJoin(F.broadcast(size)).where("docs >= least").select("line", "docs")
     # so few lines are that common that they and their words fit everywhere
     places = found.join(common, "line").select("line", "docs", "words", "first.*")
-    texts = documents.select(F.col(doc_id).alias("doc"), F.split(text, "\n", -1).alias("lines"))
-    written = F.trim(F.get("lines", F.col("at") - 1))
+    texts = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    written = F.trim(F.get(F.split("text", "\n", -1), F.col("at") - 1))
     common = stored(
         texts.join(F.broadcast(places), "doc")
         .where(F.xxhash64(written) == F.col("line"))
@@ -157,7 +157,7 @@ def copied_documents(pairs: DataFrame, documents: DataFrame, doc_id: str, text:
 
     Compares the smallest hashes of their shingles, a sample that is drawn alike from both.
     """
-    wanted = pairs.select("doc").union(pairs.select("other")).distinct()
+    wanted = stored(pairs.select("doc").union(pairs.select("other")).distinct(), "compared-documents")
     shingles = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 4, F.lit(1))),
         lambda word, at: F.xxhash64(word, *(F.get("words", at + i) for i in range(1, 5))),
@@ -216,7 +216,7 @@ def remove_boilerplate(
     but do not add to its spread; rows that repeat an id are treated alike. All columns of
     the input are kept; one named ``removed_lines`` is replaced.
     """
-    lines = document_lines(documents, doc_id, text, site)
+    lines = stored(document_lines(documents, doc_id, text, site), "document-lines")
     found = stored(boilerplate_lines(lines, min_sites, sketch_bits), "boilerplate-lines")
     if min_sites is None:
         chance = stored(chance_lines(lines, found, documents, doc_id, text), "chance-lines")
