@@ -28,6 +28,8 @@ from kestrel.session import default_parallelism, run_folder
 #: Bytes of records after which a writer starts another archive.
 ARCHIVE_BYTES = 256 << 20
 CHUNK_BYTES = 1 << 20
+#: Higher levels take much longer and save less than one byte in a hundred.
+GZIP_LEVEL = 6
 ID_PREFIX = "urn:page:"
 CAPTURED = "1970-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -95,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     names.append(f"pages-{_attempt_name()}-{len(names)}.warc.gz")
                     raw = files.open_output_stream(f"{root}/{names[-1]}", compression=None)
-                    out, size = gzip.GzipFile(fileobj=raw, mode="wb", mtime=0), 0
+                    out, size = gzip.GzipFile(fileobj=raw, mode="wb", mtime=0, compresslevel=GZIP_LEVEL), 0
                 payload = html.as_buffer().to_pybytes() if html.is_valid else b""
                 record = encode_record(page_id.as_py(), url.as_py(), payload, refers_to.as_py())
                 out.write(record)
@@ -122,7 +124,7 @@ def _members(source, target) -> Iterator[tuple[int, int]]:
             return
         if not head.strip():
             continue
-        deflate = zlib.compressobj(6, zlib.DEFLATED, 31)
+        deflate = zlib.compressobj(GZIP_LEVEL, zlib.DEFLATED, 31)
         size = target.write(deflate.compress(head))
         left = int(fields["content-length"]) + 4
         while left:
