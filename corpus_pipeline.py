@@ -29,7 +29,10 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat an id are one document, which stays or goes as a whole.
+    """
     groups = jaccard_join.join_documents(docs)
     kept = groups.where("doc_id = class_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
