@@ -35,83 +35,101 @@ ROOM_WEIGHTS = (1.0, 0.001, 0.001)
 #: The token after each document.
 END_ID = 0
 GROUP_PIECES = 16_384
-#: Words whose ids a task keeps.
-KEPT_WORDS = 400_000
+#: Words whose ids a task keeps; beyond that it forgets those not used for longest.
+KEPT_WORDS = 600_000
 #: New words encoded as one text.
 WORDS_AT_ONCE = 8192
 #: Bytes of text whose words are looked up together.
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 22
 #: A Latin or Cyrillic letter before ASCII punctuation other than an apostrophe. The two are never in
 #: one token, except for U+0130, whose small form ends in an accent that joins the punctuation.
 _LETTER_THEN_MARK = r"([A-Za-zÀ-ÖØ-öø-įı-žА-я])([!-&(-/:-@\[-`{-~])"
 
 
 class WordIds:
-    """Ids of texts, put together from those of their words, each of which is encoded once.
+    """Ids of texts, put together from those of their words, which are kept once encoded.
 
     Holds for tokenizers that drop white space and never join characters across it, nor
-    those of ``_LETTER_THEN_MARK``. Texts that may hold special
-    tokens are encoded whole. Once KEPT_WORDS words are known, they move to ``older``, and
-    what was there is forgotten.
+    those of ``_LETTER_THEN_MARK``. Texts that may hold special tokens are encoded whole.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def of_words(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words, as little-endian 32-bit bytes."""
-        found = list(map(self.known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(missing) > KEPT_WORDS:
-            self.older, self.known = self.known, {}
-        new = {words[i]: self.older.get(words[i]) for i in missing}
-        unknown = [word for word, ids in new.items() if ids is None]
-        plain = [word for word in unknown if word.isalpha()]
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[at : at + WORDS_AT_ONCE]
-            new.update(zip(part, self._together(part), strict=True))
-        other = [word for word in unknown if not word.isalpha()]
-        new.update(zip(other, self._one_by_one(other), strict=True))
-        for i, ids in zip(missing, new.values(), strict=True):
-            found[i] = ids
-        self.known.update(new)
-        return found
-
-    def _one_by_one(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encoded]
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """Encode words of letters as one text, which is cut after each token that ends a word."""
+        self.words = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.uint32)
+        self.sizes = np.zeros(0, np.int64)
+        self.last_use = np.zeros(0, np.int64)
+        self.uses = 0
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is kept."""
+        if len(self.words) > KEPT_WORDS:
+            self._forget()
+        self.uses += 1
+        at = pc.index_in(words, value_set=self.words)
+        known = np.array(at.is_valid())
+        at = pc.fill_null(at, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.last_use[at[known]] = self.uses
+        at[~known] = self._learn(words.filter(pa.array(~known)))
+        return at
+
+    def _forget(self) -> None:
+        """Keep the half of the words that were used last."""
+        keep = np.sort(np.argsort(-self.last_use, kind="stable")[: KEPT_WORDS // 2])
+        kept = np.zeros(len(self.words), bool)
+        kept[keep] = True
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.words, self.sizes, self.last_use = self.words.take(pa.array(keep)), self.sizes[keep], self.last_use[keep]
+
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Encode new words and return where they are kept: words of letters first."""
+        words = new.to_pylist()
+        plain = [i for i, word in enumerate(words) if word.isalpha()]
+        other = [i for i, word in enumerate(words) if not word.isalpha()]
+        parts = [
+            self._together([words[i] for i in plain[at : at + WORDS_AT_ONCE]])
+            for at in range(0, len(plain), WORDS_AT_ONCE)
+        ]
+        ids, sizes = zip(*parts, self._one_by_one([words[i] for i in other]), strict=True)
+        order = np.array(plain + other, np.int64)
+        places = np.empty(len(words), np.int64)
+        places[order] = np.arange(len(self.words), len(self.words) + len(words))
+        self.words = pa.concat_arrays([self.words, new.take(pa.array(order))])
+        self.ids, self.sizes = np.concatenate([self.ids, *ids]), np.concatenate([self.sizes, *sizes])
+        self.last_use = np.concatenate([self.last_use, np.full(len(words), self.uses)])
+        return places
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        found = [each.ids for each in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As above for words of letters: encoded as one text, each ends with the token that ends a word."""
         (joined,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(joined.ids, "<u4")
-        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        ids = np.array(joined.ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(words):  # some letters become several words
             return self._one_by_one(words)
-        data = ids.tobytes()
-        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        return ids, np.diff(ends, prepend=0)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text."""
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LETTER_THEN_MARK, r"\1 \2"))
         coded = words.flatten().dictionary_encode()
-        found = self.of_words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.cumsum(sizes) - sizes
-        at = coded.indices.to_numpy()
-        ends = np.cumsum(np.concatenate([[0], sizes[at]]))
-        places = np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        at = self.places(coded.dictionary)[coded.indices.to_numpy()]
+        starts = np.cumsum(self.sizes) - self.sizes
+        sizes = self.sizes[at]
+        ends = np.cumsum(np.concatenate([[0], sizes]))
+        ids = self.ids[np.repeat(starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
         bounds = ends[words.offsets.to_numpy()]
         result = [ids[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
         for i in np.flatnonzero(pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)):
             (whole,) = self.tokenizer.encode_batch_fast([texts[i].as_py()], add_special_tokens=False)
-            result[i] = np.array(whole.ids, "<u4")
+            result[i] = np.array(whole.ids, np.uint32)
         return result
 
 
@@ -144,7 +162,7 @@ def tokenised_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_ids(tokenizer_path)
-        end = np.array([END_ID], "<u4")
+        end = np.array([END_ID], np.uint32)
         for batch in batches:
             rows = []
             for part in _slices(batch):
@@ -153,7 +171,7 @@ def tokenised_pieces(
                     ids = np.concatenate([ids, end])
                     for piece, at in enumerate(range(0, len(ids), longest)):
                         tokens = ids[at : at + longest]
-                        rows.append((doc, piece, at, len(tokens), zlib.crc32(tokens)))
+                        rows.append((doc, piece, at, len(tokens), zlib.crc32(tokens.astype("<u4"))))
             columns = zip(*rows, strict=True) if rows else [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch(

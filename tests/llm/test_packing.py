@@ -66,6 +66,17 @@ def test_documents_keep_to_every_capacity(spark):
     assert all(a <= 50 and b <= 4 and c <= 900 for a, b, c in used)
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("kestrel.llm.packing.KEPT_WORDS", 6)
+    tokenizer, draw = load_tokenizer(PATH), random.Random(2)
+    encoder = WordIds(tokenizer)
+    for _ in range(40):
+        texts = [" ".join(draw.choices(["the", "Hat,", "x1", "İ.", "unbelievable", "!", "mat", "sat", "cat"], k=4)) for _ in range(2)]
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == whole
+    assert len(encoder.words) <= 6 + 8
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(
