@@ -177,6 +177,7 @@ def tokenised_pieces(
             yield pa.record_batch(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names
             )
+        pa.default_memory_pool().release_unused()  # other stages run in the same process
 
     return documents.select(
         F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")
