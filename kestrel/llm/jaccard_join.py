@@ -305,7 +305,8 @@ def join_documents(
     A group holds all documents connected by links. ``n_links`` counts the other documents
     with a similarity of THRESHOLD or more, copies included. Words compare in lower case.
     A text of fewer than five words is one shingle; texts without words (null ones too) are
-    copies of each other. Rows that repeat an id give one row.
+    copies of each other. Rows that repeat an id give one row; if their texts differ, links of
+    some of them may be missing, so every text needs an id of its own.
     """
     keyed = stored(shingle_classes(documents, doc_id, text), "shingle-classes")
     classes = stored(
