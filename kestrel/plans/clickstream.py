@@ -195,11 +195,15 @@ def stream_messages(spark: SparkSession, data_dir: str, job: StreamJob) -> DataF
     )
 
 
-def _stream_views(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+def stream_views(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    """The topic as a stream of decoded page views."""
     return decode_views(stream_messages(spark, data_dir, job))
 
 
-def _run(stream: DataFrame, name: str, finish, job: StreamJob, output_mode: str = "complete") -> DataFrame:
+def run_job(
+    stream: DataFrame, name: str, finish, job: StreamJob, output_mode: str = "complete", keys: Sequence[str] = ()
+) -> DataFrame:
+    """Runs a stream where and as long as ``job`` says, and returns its result."""
     base = (job.folder or run_folder(stream.sparkSession, name)).rstrip("/")
     run = run_stream(
         stream,
@@ -207,6 +211,7 @@ def _run(stream: DataFrame, name: str, finish, job: StreamJob, output_mode: str
         f"{base}/checkpoint",
         finish,
         output_mode=output_mode,
+        keys=keys,
         once=job.interval is None,
         interval=job.interval or "0 seconds",
         timeout=job.timeout,
@@ -235,40 +240,40 @@ def stream_zone_windows_from(
 
 def stream_top_domains(spark: SparkSession, data_dir: str, k: int = 10, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of the running top-k hosts with estimated unique visitors."""
-    state, finish = stream_top_domains_from(_stream_views(spark, data_dir, job), k)
-    return _run(state, "stream_top_domains", finish, job)
+    state, finish = stream_top_domains_from(stream_views(spark, data_dir, job), k)
+    return run_job(state, "stream_top_domains", finish, job)
 
 
 def stream_top_domains_exact(spark: SparkSession, data_dir: str, k: int = 10, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of the running top-k hosts with exact unique visitors."""
-    state, finish = stream_top_domains_from(_stream_views(spark, data_dir, job), k, exact=True)
-    return _run(state, "stream_top_domains_exact", finish, job)
+    state, finish = stream_top_domains_from(stream_views(spark, data_dir, job), k, exact=True)
+    return run_job(state, "stream_top_domains_exact", finish, job)
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str, n: int = 20, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of the first n sliding-window zone rows, estimated visitors."""
-    state, finish = stream_zone_windows_from(_stream_views(spark, data_dir, job), n)
-    return _run(state, "stream_zone_windows", finish, job)
+    state, finish = stream_zone_windows_from(stream_views(spark, data_dir, job), n)
+    return run_job(state, "stream_zone_windows", finish, job)
 
 
 def stream_zone_windows_full(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of every sliding-window zone row with exact visitors."""
-    state, finish = stream_zone_windows_from(_stream_views(spark, data_dir, job), None, exact=True)
-    return _run(state, "stream_zone_windows_full", finish, job)
+    state, finish = stream_zone_windows_from(stream_views(spark, data_dir, job), None, exact=True)
+    return run_job(state, "stream_zone_windows_full", finish, job)
 
 
 def stream_running_zone_totals(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Final snapshot of running views and exact visitors per zone."""
-    views = _stream_views(spark, data_dir, job)
+    views = stream_views(spark, data_dir, job)
     totals = exact_traffic(views, [F.col("zone")])
-    return _run(totals, "stream_running_zone_totals", lambda b: b.orderBy("zone"), job)
+    return run_job(totals, "stream_running_zone_totals", lambda b: b.orderBy("zone"), job)
 
 
 def zone_minute_traffic(spark: SparkSession, data_dir: str, job: StreamJob = ONCE) -> DataFrame:
     """Views and exact visitors per zone in tumbling one-minute windows, from a stream."""
-    views = _stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
+    views = stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
     traffic = exact_traffic(views, [F.window("event_time", "1 minute").start.alias("window_start"), F.col("zone")])
-    return _run(traffic, "zone_minute_traffic", lambda b: b.orderBy("window_start", "zone"), job)
+    return run_job(traffic, "zone_minute_traffic", lambda b: b.orderBy("window_start", "zone"), job)
 
 
 def stream_zone_windows_watermarked(
@@ -287,12 +292,12 @@ def stream_zone_windows_watermarked(
     open when the stream stops are not in the result. The watermark moves between
     micro-batches, so a run of a single one drops nothing.
     """
-    views = _stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
+    views = stream_views(spark, data_dir, job).where(F.col("event_time").isNotNull())
     windowed = views.withWatermark("event_time", delay).groupBy(
         F.window(F.col("event_time"), size, slide).alias("window"), F.col("zone")
     )
     state = windowed.agg(F.count(F.lit(1)).alias("view"), estimated_distinct("uid").alias("unique"))
-    return _run(state, "stream_zone_windows_watermarked", lambda b: b, job, output_mode="append")
+    return run_job(state, "stream_zone_windows_watermarked", lambda b: b, job, output_mode="append")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.connectivity import count_triangles, reachable_groups
+from kestrel.operators.cores import core_numbers
 from kestrel.operators.graph import breadth_first
 from kestrel.operators.links import rank_by_links, suggest_by_common_links
 from kestrel.sources.edges import parse_edges
@@ -105,6 +106,11 @@ def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_triangles(_edges(spark, data_dir))
 
 
+def vertex_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How densely linked the surroundings of every vertex are: the deepest core that it belongs to."""
+    return core_numbers(_edges(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw ``link_lines`` view. Distances come from a
 # recursive walk bounded by the number of vertices, then the least per vertex.

@@ -8,13 +8,13 @@ replaces its earlier output, and the checkpoint makes a restarted query resume
 where it stopped without losing or double counting messages.
 
 In complete mode the latest epoch is the current result; in append mode the
-result is the union of all epochs.
+result is the union of all epochs; in update mode it is the newest row of every key.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -34,6 +34,7 @@ class SnapshotRun:
     output_mode: str
     empty: DataFrame
     last_epoch: int | None = None
+    keys: Sequence[str] = ()
 
     def epochs(self) -> DataFrame | None:
         try:
@@ -44,13 +45,16 @@ class SnapshotRun:
             raise
 
     def result(self) -> DataFrame:
-        """The latest snapshot (complete mode) or everything emitted so far (append mode)."""
+        """The latest snapshot (complete), everything emitted (append) or each key's newest row (update)."""
         written = self.epochs()
         if written is None:
             return self.empty
         columns = [c for c in written.columns if c != "epoch"]
         if self.output_mode == "append":
             return written.select(*columns)
+        if self.output_mode == "update":
+            newest = written.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "epoch").alias("row"))
+            return newest.select("row.*")
         last = self.last_epoch
         if last is None:
             last = written.agg(F.max("epoch")).first()[0]
@@ -67,18 +71,19 @@ def run_stream(
     interval: str = "0 seconds",
     timeout: float | None = None,
     console: bool = False,
+    keys: Sequence[str] = (),
 ) -> SnapshotRun:
     """Starts ``stream`` with a snapshot sink and waits for it.
 
     ``once`` drains what is available and stops (``availableNow``); otherwise
     the query runs on a processing-time ``interval`` until ``timeout`` seconds
     pass (or forever when ``timeout`` is None). With ``console`` each snapshot
-    is also printed, untruncated.
+    is also printed, untruncated. ``keys`` name the columns that tell rows apart in update mode.
     """
     spark = stream.sparkSession
     finish = finish or (lambda df: df)
     empty = finish(spark.createDataFrame([], stream.schema))
-    run = SnapshotRun(spark, sink.rstrip("/"), checkpoint, output_mode, empty)
+    run = SnapshotRun(spark, sink.rstrip("/"), checkpoint, output_mode, empty, keys=keys)
 
     def emit(batch: DataFrame, epoch: int) -> None:
         snapshot = finish(batch)

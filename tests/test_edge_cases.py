@@ -106,7 +106,7 @@ def test_unreadable_snapshots_raise(spark, sf001, tmp_path):
     folder.mkdir(parents=True)
     run = clickstream.run_stream
     (folder / "broken.parquet").write_text("made up: not a table")
-    state, finish = clickstream.stream_top_domains_from(clickstream._stream_views(spark, sf001, StreamJob()))
+    state, finish = clickstream.stream_top_domains_from(clickstream.stream_views(spark, sf001, StreamJob()))
     done = run(state, str(tmp_path / "sink"), str(tmp_path / "checkpoint"), finish)
     done.sink = str(folder)
     with pytest.raises(Exception, match="(?i)parquet|schema"):
