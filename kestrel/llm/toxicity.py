@@ -1,7 +1,7 @@
 """Score texts for toxicity with class-conditional Kneser-Ney models.
 
 One model of words for toxic and one for ordinary labelled texts. A word too rare to tell
-the classes apart backs off to its spelling: sequences of four bytes, which back off to
+the classes apart backs off to its spelling: sequences of three bytes, which back off to
 counts that both classes share. The spelling finds variants of known insults, the words
 those that are spelled like any other word of their language. A text's evidence is the mean
 difference of the two log-likelihoods over its two most telling words, whatever its length,
@@ -19,16 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.hashing import word_hashes
-from kestrel.llm.storage import read_table
+from kestrel.llm.storage import read_table, stored
 
 #: Bytes of a sequence; the model predicts the last from those before it.
-ORDER = 4
-#: Contexts are hashed to this many bits, so a model has at most 2^24 sequences.
-CONTEXT_BITS = 16
-#: Words are hashed to this many bits, so a model has at most 2^22 words.
-WORD_BITS = 22
-#: Ids of words start after those of sequences.
-FIRST_WORD = 1 << CONTEXT_BITS + 8
+ORDER = 3
+#: There are this many sequences, 2^24.
+SEQUENCES = 1 << 8 * ORDER
+#: A word is rare if fewer than one in so many texts hold it, in either class; it then counts by
+#: its spelling. So the model holds at most this many times the mean number of distinct words of a text.
+RARE_TEXTS = 10_000
 DISCOUNT = 0.75
 #: Share of its spelling's evidence that a word takes over, as its bytes depend on each other.
 SPELLING_SHARE = 0.25
@@ -58,45 +57,47 @@ def plain_pieces(text: bytes) -> Iterator[bytes]:
 
 
 def sequences(piece: bytes) -> np.ndarray:
-    """The sequence ending at each byte: hashed context, then the byte itself."""
+    """The sequence ending at each byte, as a number of so many bytes."""
     codes = np.frombuffer(piece, np.uint8).astype(np.uint32)
     codes = np.concatenate([np.full(ORDER - 1, 32, np.uint32), codes])
     size = len(codes) - ORDER + 1
-    context = np.zeros(size, np.uint32)
-    for shift in range(ORDER - 1):
-        context = context << np.uint32(8) | codes[shift : shift + size]
-    context = context * np.uint32(0x9E3779B1) >> np.uint32(32 - CONTEXT_BITS)
-    return context << np.uint32(8) | codes[ORDER - 1 :]
+    numbers = np.zeros(size, np.uint32)
+    for shift in range(ORDER):
+        numbers = numbers << np.uint32(8) | codes[shift : shift + size]
+    return numbers
 
 
 def words(piece: bytes) -> np.ndarray:
-    """The hashed words of a piece, in order."""
-    return (word_hashes(piece) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    """The words of a piece in order, as hashes of 63 bits."""
+    return (word_hashes(piece) >> np.uint64(1)).astype(np.int64)
 
 
 def count_labelled(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """How often each sequence occurs in toxic and in ordinary texts, and how many hold each word."""
+    """How often each sequence occurs in toxic and in ordinary texts, and how many hold each word.
+
+    Ids of sequences are negative, from -1 down; those of words are their hashes.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            ids, counts = ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)]), ([np.zeros(0)], [np.zeros(0)])
             for value, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 held = []
                 for piece in plain_pieces(value.as_buffer().to_pybytes()):
                     found, times = np.unique(sequences(piece), return_counts=True)
-                    keys.append(found.astype(np.int64) * 2 + label)
-                    counts.append(times)
+                    ids[label].append(-1 - found.astype(np.int64))
+                    counts[label].append(times)
                     held.append(np.unique(words(piece)))
                 once = np.unique(np.concatenate(held))
-                keys.append((once + FIRST_WORD) * 2 + label)
-                counts.append(np.ones(len(once), np.int64))
-            merged, at = np.unique(np.concatenate(keys), return_inverse=True)
-            totals = np.bincount(at, np.concatenate(counts), len(merged)).astype(np.int64)
-            marked = merged % 2
-            yield pa.record_batch(
-                [pa.array(merged // 2), pa.array(totals * marked), pa.array(totals * (1 - marked))],
-                ["id", "toxic", "ordinary"],
-            )
+                ids[label].append(once)
+                counts[label].append(np.ones(len(once)))
+            merged, at = np.unique(np.concatenate(ids[0] + ids[1]), return_inverse=True)
+            split = sum(map(len, ids[0]))
+            totals = [
+                np.bincount(part, np.concatenate(held), len(merged)).astype(np.int64)
+                for part, held in ((at[:split], counts[0]), (at[split:], counts[1]))
+            ]
+            yield pa.record_batch([pa.array(merged), pa.array(totals[1]), pa.array(totals[0])], ["id", "toxic", "ordinary"])
 
     return (
         labelled.select(text, F.col(toxic).cast("int"))
@@ -126,7 +127,7 @@ class Spelling:
 
     def table(self) -> np.ndarray:
         """Weights of all possible sequences, those never seen included."""
-        table = np.zeros((1 << CONTEXT_BITS, 256), np.float32)
+        table = np.zeros((SEQUENCES >> 8, 256), np.float32)
         table[self.contexts] = self.unseen[:, None]
         table.reshape(-1)[self.keys] = self.weights
         return table.reshape(-1)
@@ -135,26 +136,26 @@ class Spelling:
 class ToxicityModel:
     """Likelihoods of words in toxic and in ordinary texts, their spelling, and the score's fit."""
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
-        """``ids`` ascend; the counts belong to them."""
-        counts = np.stack([toxic, ordinary]).astype(float)
-        first = int(np.searchsorted(ids, FIRST_WORD))
-        self.spelling = Spelling(ids[:first], counts[:, :first])
-        counts = counts[:, first:]
-        totals = np.maximum(counts.sum(1), 1)
-        self.keys = (ids[first:] - FIRST_WORD).astype(np.uint32)
+    def __init__(self, spelling: Spelling, words: np.ndarray, counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray):
+        """``words`` ascend. All else has a row for toxic and one for ordinary texts.
+
+        ``counts`` belong to ``words``; ``totals`` and ``kinds`` are the sum and the number of
+        the counts of all words, rare ones included.
+        """
+        self.spelling, self.words = spelling, words
+        totals = np.maximum(totals, 1)
         # all likelihoods are multiples of that of a word about which nothing is known
-        size = max(len(self.keys), 1)
-        found = np.maximum(counts - DISCOUNT, 0) / totals[:, None] * size
-        self.found = found.astype(np.float32)
-        self.backoff = np.maximum(DISCOUNT * (counts > 0).sum(1), DISCOUNT) / totals
+        self.found = (np.maximum(counts - DISCOUNT, 0) / totals[:, None] * max(kinds.max(), 1)).astype(np.float32)
+        self.backoff = np.maximum(DISCOUNT * kinds, DISCOUNT) / totals
         self.limit, self.spread = np.inf, 1.0
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Weights of all sequences, and what the counts say of all words in either class."""
-        found = np.zeros((2, 1 << WORD_BITS), np.float32)
-        found[:, self.keys] = self.found
-        return self.spelling.table(), found
+    def weigh(self, hashed: np.ndarray, lean: np.ndarray) -> np.ndarray:
+        """The log of how much likelier each word is in toxic text, given what its spelling says."""
+        found = np.zeros((2, len(hashed)), np.float32)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashed), len(self.words) - 1)
+            found = self.found[:, at] * (self.words[at] == hashed)
+        return np.log((found[0] + self.backoff[0] * lean) / (found[1] + self.backoff[1] / lean))
 
     def fit_score(self, evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> None:
         """Put score 0.5 where the tallied texts held back are told apart with fewest errors.
@@ -171,23 +172,24 @@ class ToxicityModel:
         self.spread = 0.25
 
 
-def word_weights(piece: bytes, spelling: np.ndarray, found: np.ndarray, backoff: np.ndarray):
+def word_weights(piece: bytes, model: ToxicityModel, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of a piece, and the log of how much likelier each is in toxic text."""
     visible = np.frombuffer(piece, np.uint8) != 32
     edges = np.flatnonzero(np.diff(visible, prepend=False, append=False))
     sums = np.concatenate([[0.0], np.cumsum(spelling[sequences(piece)], dtype=np.float64)])
     spelled = np.clip(sums[edges[1::2]] - sums[edges[::2]], -MOST_SPELLING, MOST_SPELLING)
-    lean = np.exp(SPELLING_SHARE * spelled)
     hashed = words(piece)
-    toxic = found[0, hashed] + backoff[0] * lean
-    return hashed, np.log(toxic / (found[1, hashed] + backoff[1] / lean))
+    return hashed, model.weigh(hashed, np.exp(SPELLING_SHARE * spelled))
+
 
+def text_evidence(text: bytes, model: ToxicityModel, spelling: np.ndarray) -> float:
+    """The mean weight of the most telling distinct words of ``text``; 0 without words.
 
-def text_evidence(text: bytes, spelling: np.ndarray, found: np.ndarray, backoff: np.ndarray) -> float:
-    """The mean weight of the most telling distinct words of ``text``; 0 without words."""
+    ``spelling`` is the table of the model's spelling.
+    """
     telling: dict[int, float] = {}
     for piece in plain_pieces(text):
-        hashed, weights = word_weights(piece, spelling, found, backoff)
+        hashed, weights = word_weights(piece, model, spelling)
         for _ in range(TELLING_WORDS):
             if not len(weights):
                 break
@@ -204,11 +206,11 @@ def evidence(text: F.Column, model) -> F.Column:
 
     @F.arrow_udf("double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling, found = model.value.tables()
-        backoff = model.value.backoff
+        learned = model.value
+        spelling = learned.spelling.table()
         for batch in batches:
             texts = (x.as_buffer().to_pybytes() for x in batch)
-            yield pa.array([text_evidence(x, spelling, found, backoff) for x in texts], pa.float64())
+            yield pa.array([text_evidence(x, learned, spelling) for x in texts], pa.float64())
 
     return measure(F.coalesce(text, F.lit("")))
 
@@ -218,12 +220,34 @@ def label_fold(doc_id: F.Column) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5
 
 
+def learn(counts: DataFrame, texts: DataFrame) -> ToxicityModel | None:
+    """A model of counted texts; None unless both classes have words. ``texts`` has one number of texts per class.
+
+    The counts of all words stay in their table, which grows with the texts. Only words that are
+    not rare come to the driver, and how many those can be does not depend on the number of texts.
+    """
+    both = ["toxic", "ordinary"]
+    number, known = texts.first(), counts.where(F.col("id") >= 0)
+    sums = known.agg(*(F.sum(c) for c in both), *(F.count_if(F.col(c) > 0) for c in both)).first()
+    if not (sums[0] and sums[1]):
+        return None
+    common = [F.col(c) * RARE_TEXTS >= number[c] for c in both]
+    common = known.where((F.col("toxic") > 0) & common[0] | (F.col("ordinary") > 0) & common[1])
+    tables = []
+    for part in (counts.where(F.col("id") < 0).withColumn("id", -1 - F.col("id")), common):
+        ids, *columns = (c.to_numpy() for c in part.select("id", *both).toArrow().columns)
+        order = np.argsort(ids)
+        tables.append((ids[order], np.stack(columns)[:, order].astype(float)))
+    sums = np.array(sums, float)
+    return ToxicityModel(Spelling(*tables[0]), *tables[1], sums[:2], sums[2:])
+
+
 def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """A model of all labelled documents outside part 0; None unless both classes occur.
 
     Part 1 fits the score, parts 2 to 4 the counts. Documents without a text or a label of 0
-    or 1 are left out. The driver receives counts of hashed sequences and words (2^24 and
-    2^22 rows at the very most) and a tally of evidence, never texts. Labels grow with the
+    or 1 are left out; a text counts once for each of its labels. The driver receives counts of
+    sequences and of words that are not rare and a tally of evidence, never texts. Labels grow with the
     documents, so they are never broadcast, and only what the fit needs of a document is
     shuffled to them.
     """
@@ -231,11 +255,12 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | No
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     marks = marks.hint("merge")
-    counts = count_labelled(texts.where(fold > 1).join(marks, "doc_id"), "text", "toxic")
-    ids, toxic, ordinary = (c.to_numpy() for c in counts.toArrow().sort_by("id").columns)
-    if not (toxic.any() and ordinary.any()):
+    learned = marks.where(fold > 1)
+    number = learned.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary"))
+    counts = stored(count_labelled(texts.where(fold > 1).join(learned, "doc_id"), "text", "toxic"), "toxicity_counts")
+    model = learn(counts, number)
+    if model is None:
         return None
-    model = ToxicityModel(ids, toxic, ordinary)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     step = F.round(evidence(F.col("text"), shared) / STEP).alias("step")
     tally = (

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.toxicity import (
     PIECE_BYTES,
+    count_labelled,
     fit_on_labels,
     label_fold,
+    learn,
     plain_pieces,
     sequences,
     text_evidence,
@@ -45,7 +47,7 @@ def test_held_out_accuracy(spark):
     blank = spark.createDataFrame([(None,), ("",), ("a",)], "text string")
     assert all(0 <= r[0] < 0.5 for r in blank.select(toxicity_score(F.col("text"), model, spark)).collect())
     # an insult counts wherever it stands in a very long text
-    learned = (*model.tables(), model.backoff)
+    learned = (model, model.spelling.table())
     ordinary = " ".join(t for _, t, y in rows if not y).encode() * 3
     assert len(ordinary) > PIECE_BYTES
     for at in (0, PIECE_BYTES - 8, PIECE_BYTES, len(ordinary)):
@@ -77,6 +79,20 @@ def test_insults_spelled_like_ordinary_words(spark):
     assert sum((r.score >= 0.5) != truth[r.doc_id] for r in found) <= 0.01 * len(found)
 
 
+def test_only_common_words_leave_the_table(spark):
+    """Made-up words: each keeps its own counts, and is known if 1 in 10,000 texts of a class hold it."""
+    rows = [("alpha beta beta", 1), ("alpha", 1), ("alpha gamma", 0), ("gamma delta", 0), ("gamma", 0), ("", 0)]
+    counts = count_labelled(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
+    held = {w: int(words(w.encode())[0]) for w in ("alpha", "beta", "gamma", "delta")}
+    found = {r.id: (r.toxic, r.ordinary) for r in counts.collect() if r.id >= 0}
+    assert found == {held["alpha"]: (2, 1), held["beta"]: (1, 0), held["gamma"]: (0, 3), held["delta"]: (0, 1)}
+    for texts, known in ((2, "alpha beta gamma delta"), (15_000, "alpha gamma"), (40_000, "")):
+        model = learn(counts, spark.createDataFrame([(texts, texts)], "toxic bigint, ordinary bigint"))
+        assert set(model.words) == {held[w] for w in known.split()}
+        assert list(model.backoff) == [0.75 * 2 / 3, 0.75 * 3 / 5]
+    assert learn(counts.withColumn("toxic", F.lit(0)), spark.createDataFrame([(1, 1)], "toxic int, ordinary int")) is None
+
+
 def test_pieces_hold_all_words():
     assert len(sequences(b"")) == 0 and len(sequences(b"abc")) == 3
     assert list(plain_pieces(b"A\nb, \xc3\xa9!")) == [b"a b  \xc3\xa9 "] and list(plain_pieces(b"")) == [b""]
