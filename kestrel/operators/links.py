@@ -20,7 +20,8 @@ def rank_by_links(edges: DataFrame, follow: float = 0.85, tolerance: float = 2e-
     The rest of all rank, and that of vertices without links, is spread evenly; ranks sum to 1.
     Steps repeat until no rank changes by more than the share ``tolerance``. Each step is one
     join to the links and one aggregation, stored in the shared folder, so a lost executor
-    costs at most one step. An empty graph gives no rows.
+    costs at most one step. Links and ranks meet in a merge join: a broadcast would gather all
+    ranks on the driver at every step. An empty graph gives no rows.
     """
     edges = stored(distinct_links(edges), "links")
     ends = edges.select(F.col("src").alias("vertex"), F.lit(1).alias("links")).unionByName(
@@ -31,7 +32,7 @@ def rank_by_links(edges: DataFrame, follow: float = 0.85, tolerance: float = 2e-
     ranks = vertices.withColumn("rank", F.lit(1.0 / max(size, 1)))
     stuck = without / max(size, 1)
     for _ in range(max_steps if size else 0):
-        shares = edges.join(ranks, edges.src == ranks.vertex).select(
+        shares = edges.join(ranks.hint("merge"), edges.src == ranks.vertex).select(
             F.col("dst").alias("vertex"), F.lit(0).alias("links"), F.lit(0.0).alias("rank"),
             (F.col("rank") / F.col("links")).alias("share"),
         )

@@ -32,6 +32,19 @@ def test_ranks_solve_the_equations(spark):
     assert abs(sum(got.values()) - 1) < 0.01
 
 
+def test_ranks_stay_off_the_driver(spark):
+    pairs = [("1", "2"), ("2", "3"), ("3", "1"), ("3", "4")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast, which the driver gathers first, fails
+    try:
+        got = {r.vertex: r.rank for r in rank_by_links(edges).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    want = exact_ranks(pairs)
+    assert got.keys() == want.keys()
+    assert max(abs(got[v] / want[v] - 1) for v in want) < 0.01
+
+
 def test_empty_graph(spark):
     nothing = spark.createDataFrame([("a", None)], "src string, dst string")
     assert rank_by_links(nothing).collect() == []
